@@ -58,11 +58,15 @@ def clean_number(kind: Column, value: Column) -> Column:
     exponent.  Bool cells give 1 or 0.  Magnitudes of 10^18 or more do not fit and
     give NULL, as do NaN, infinities and any other text.  Rounding is half away
     from zero at the tenth place."""
-    s = F.translate(F.regexp_replace(strip_ws(value), "[   ]", ""), ",", ".")
+    # One pass: the grouping spaces U+0020, U+00A0 and U+202F are deleted and
+    # commas become points.
+    s = F.translate(strip_ws(value), ", \u00a0\u202f", ".")
     parsed = F.when(s.rlike(_DECIMAL_TEXT), s.try_cast(MEASURE_TYPE))
+    plain = F.when(value.rlike(_DECIMAL_TEXT), value.try_cast(MEASURE_TYPE))
     return (
-        F.when(kind == "bool", F.when(value == "True", 1).otherwise(0).cast(MEASURE_TYPE))
-        .when(kind.isin("text", "number"), parsed)
+        F.when(kind == "number", plain)
+        .when(kind == "text", parsed)
+        .when(kind == "bool", F.when(value == "True", 1).otherwise(0).cast(MEASURE_TYPE))
         .otherwise(F.lit(None).cast(MEASURE_TYPE))
     )
 

@@ -13,38 +13,38 @@ from pyspark.sql import functions as F
 from shelfwise.schema import KEY_COLUMNS, STORED_COLUMNS
 
 
-def new_ids(new_rows: DataFrame, base_id: Column) -> Column:
+def new_ids(first_upload: Column, span: Column, base_id: Column) -> Column:
     """Ids for new keys, unique and above `base_id`: the row's place among all
-    (upload_id, row_num) pairs, spaced by the largest row number.  Computed per
-    row from two scalar aggregates, so no global sort or single task is needed,
-    and a recomputed partition gets the same ids."""
-    bounds = new_rows.agg(F.min("upload_id").alias("lo"), F.max("row_num").alias("span"))
-    lo = bounds.select("lo").scalar()
-    span = bounds.select("span").scalar()
+    (upload_id, row_num) pairs, with `first_upload` the smallest upload id and
+    `span` the largest row number.  Computed per row from scalars of small
+    tables, so no global sort or single task is needed, and a recomputed
+    partition gets the same ids."""
     return (
         F.coalesce(base_id, F.lit(0)).cast("bigint")
-        + (F.col("upload_id") - lo) * span
+        + (F.col("upload_id") - first_upload) * span
         + F.col("row_num")
     )
 
 
-def assign_ids(old: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """surrogate ids for (period, item_code) keys: old keys keep theirs."""
+def assign_ids(old: DataFrame, new_rows: DataFrame, first_upload: Column, span: Column) -> DataFrame:
+    """Surrogate ids for (period, item_code) keys: old keys keep theirs."""
     keys = new_rows.select(*KEY_COLUMNS, "upload_id", "row_num")
     old_keys = old.select(*KEY_COLUMNS, F.col("id").alias("_old_id"))
     base = old.agg(F.max("id")).scalar()
     joined = keys.join(old_keys, KEY_COLUMNS, "full_outer")
     return joined.select(
-        *KEY_COLUMNS, F.coalesce(F.col("_old_id"), new_ids(new_rows, base)).alias("id")
+        *KEY_COLUMNS, F.coalesce(F.col("_old_id"), new_ids(first_upload, span, base)).alias("id")
     )
 
 
-def merge_snapshots(old: DataFrame, new_rows: DataFrame, base_id: Column | None = None) -> DataFrame:
+def merge_snapshots(
+    old: DataFrame, new_rows: DataFrame, first_upload: Column, span: Column, base_id: Column | None = None
+) -> DataFrame:
     """The history after upserting `new_rows` (one row per key, stored columns
     without id, plus upload_id and row_num) into `old` (stored columns).  New ids
     start above `base_id`, by default the largest id of `old`."""
     base = old.agg(F.max("id")).scalar() if base_id is None else base_id
-    ids = new_ids(new_rows, base)
+    ids = new_ids(first_upload, span, base)
     n = new_rows.select(
         *KEY_COLUMNS,
         ids.alias("_new_id"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import rows as R
@@ -18,14 +18,38 @@ from shelfwise.operators import sheets as S
 UPLOAD_COLUMNS = ["upload_id", "file_name", "landing_path", "received_ts", "sender_id"]
 
 
+def spread(report_rows: DataFrame) -> DataFrame:
+    """Sheet rows over at least as many partitions as the cluster has cores.
+
+    Cleaning is CPU-heavy per row.  A large input already has many more splits
+    than cores and is left alone; a small one (few Parquet row groups) is spread
+    round-robin so that every core gets a share."""
+    cores = report_rows.sparkSession.sparkContext.defaultParallelism
+    if report_rows.rdd.getNumPartitions() < cores:
+        return report_rows.repartition(cores)
+    return report_rows
+
+
 class ReportBatch:
     """Uploads (report_uploads), their sheet rows (report_rows) and the contract."""
 
     def __init__(self, uploads: DataFrame, report_rows: DataFrame, contract: S.Contract):
         self.uploads = uploads
-        self.report_rows = report_rows
+        self.report_rows = spread(report_rows)
         self.contract = contract
 
+    def id_bounds(self) -> tuple[Column, Column]:
+        """Scalars spacing generated ids: smallest upload id, largest row number.
+        Both come from column-pruned scans, not from the typed rows."""
+        first_upload = self.uploads.agg(F.min("upload_id")).scalar()
+        span = self.report_rows.agg(F.max("row_num")).scalar()
+        return first_upload, span
+
+    @cached_property
+    def n_uploads(self) -> int:
+        """Number of uploads; decides how data rows meet the per-upload layout."""
+        return self.uploads.count()
+
     @cached_property
     def headers(self) -> DataFrame:
         return S.sheet_headers(self.report_rows)
@@ -61,12 +85,12 @@ class ReportBatch:
     @cached_property
     def loaded_rows(self) -> DataFrame:
         """Data rows of admitted uploads beside their layout."""
-        return R.with_layout(self.report_rows, self.loaded_layout)
+        return R.with_layout(self.report_rows, self.loaded_layout, self.n_uploads)
 
     @cached_property
     def all_rows(self) -> DataFrame:
         """Data rows of every upload with a row 1 beside its layout."""
-        return R.with_layout(self.report_rows, self.any_layout)
+        return R.with_layout(self.report_rows, self.any_layout, self.n_uploads)
 
     @cached_property
     def keyed(self) -> DataFrame:

@@ -34,10 +34,23 @@ def cell_of(column_name: str) -> Column:
     return cell(F.col(f"pos_{column_name}"))
 
 
-def with_layout(report_rows: DataFrame, layout: DataFrame) -> DataFrame:
-    """Data rows (row_num > 1) beside their upload's layout."""
+# Largest number of uploads whose layouts are broadcast: about 2 KB each, so
+# at most some 40 MB per executor.
+LAYOUT_BROADCAST_UPLOADS = 20000
+
+
+def with_layout(report_rows: DataFrame, layout: DataFrame, n_uploads: int) -> DataFrame:
+    """Data rows (row_num > 1) beside their upload's layout.
+
+    The layout has one row per upload.  When the upload count is small it is
+    broadcast and the rows never move; otherwise both sides are sort-merge
+    joined on upload_id, where adaptive execution splits a skewed upload.  The
+    explicit choice also keeps the planner from broadcasting the sheet rows,
+    whose file size badly underestimates their size in memory."""
     data = report_rows.filter(F.col("row_num") > 1)
-    return data.join(layout, "upload_id")
+    if n_uploads <= LAYOUT_BROADCAST_UPLOADS:
+        return data.join(F.broadcast(layout), "upload_id")
+    return data.join(layout.hint("merge"), "upload_id")
 
 
 def period_of(df_cell: Column) -> Column:

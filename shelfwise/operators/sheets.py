@@ -28,10 +28,10 @@ class Contract:
 
     @classmethod
     def from_table(cls, contract: DataFrame) -> "Contract":
-        n = contract.count()
-        if n > _CONTRACT_LIMIT:
-            raise ValueError(f"column contract has {n} rows; expected a few dozen")
-        rows = contract.select("position", "header", "column_name", "kind").orderBy("position").collect()
+        rows = contract.select("position", "header", "column_name", "kind").collect()
+        if len(rows) > _CONTRACT_LIMIT:
+            raise ValueError(f"column contract has {len(rows)} rows; expected a few dozen")
+        rows = sorted(rows, key=lambda r: r[0])
         return cls(tuple((int(r[0]), r[1], r[2], r[3]) for r in rows))
 
     @property
