@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.schema import KEY_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
 
@@ -57,7 +58,8 @@ class SnapshotStore:
 
     def read(self) -> DataFrame:
         """The stored rows with the stored columns (without the partition column)."""
-        return self.spark.read.parquet(self.path).drop(PARTITION_COLUMN)
+        schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.path).drop(PARTITION_COLUMN)
 
     def setup(self, migration_ts: datetime) -> DataFrame:
         """Create the table when absent; bring an existing one to the stored
@@ -84,9 +86,12 @@ class SnapshotStore:
 
     def publish(self, touched_rows: DataFrame) -> None:
         """Overwrite exactly the day partitions present in `touched_rows`, which
-        must hold every row of those days."""
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        must hold every row of those days.  The overwrite mode is set on the
+        session of `touched_rows` (inside foreachBatch that is the stream's own
+        session, not the one that opened the store)."""
+        session = touched_rows.sparkSession
+        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             (
                 touched_rows.select(*STORED_COLUMNS)
@@ -96,7 +101,7 @@ class SnapshotStore:
                 .parquet(self.path)
             )
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def empty_days(self, days: list) -> None:
         """Overwrite the given day partitions with no rows, which removes them.
