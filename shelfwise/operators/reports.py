@@ -35,6 +35,7 @@ class ReportBatch:
 
     def __init__(self, uploads: DataFrame, report_rows: DataFrame, contract: S.Contract):
         self.uploads = uploads
+        self.raw_rows = report_rows
         self.report_rows = spread(report_rows)
         self.contract = contract
 
@@ -42,7 +43,7 @@ class ReportBatch:
         """Scalars spacing generated ids: smallest upload id, largest row number.
         Both come from column-pruned scans, not from the typed rows."""
         first_upload = self.uploads.agg(F.min("upload_id")).scalar()
-        span = self.report_rows.agg(F.max("row_num")).scalar()
+        span = self.raw_rows.agg(F.max("row_num")).scalar()
         return first_upload, span
 
     @cached_property
