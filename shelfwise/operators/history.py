@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ratio import rounded_ratio
 from shelfwise.operators.metrics import (
     METRIC_COLUMNS,
     WEEK_GROUP,
@@ -327,3 +328,14 @@ def payload_field_extract(history: DataFrame, field: str = "склад") -> Data
     n_fields = F.when(F.col("payload").isNotNull(), F.size(F.json_object_keys("payload")))
     return history.select("id", value.alias("warehouse"), n_fields.cast("int").alias("n_fields"))
 
+
+
+def stock_cover_weeks(history: DataFrame) -> DataFrame:
+    """Weeks of cover per week group: closing stock at cost divided by the cost of
+    sales of the period (one week per report), rounded once to 2 decimals; NULL
+    when nothing was sold at cost."""
+    g = history.groupBy(*WEEK_GROUP).agg(
+        stock_cost_sum().alias("stock_cost_sum"),
+        F.sum("sales_cost").cast(SUM_TYPE).alias("sales_cost_sum"),
+    )
+    return g.withColumn("cover_weeks", rounded_ratio("stock_cost_sum", "sales_cost_sum"))

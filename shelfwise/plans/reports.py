@@ -126,3 +126,8 @@ def unique_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.payload_field_extract(_history(spark, tables_dir))
+
+
+def stock_cover_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks of stock cover per week, parent group and segment."""
+    return H.stock_cover_weeks(_history(spark, tables_dir))
