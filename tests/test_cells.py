@@ -50,7 +50,7 @@ def test_clean_text(spark):
 
 
 def test_clean_flag(spark):
-    true = ["1", "1.0", "да", "Да", "ДА", "true", "True", "TRUE", "yes", "Yes", "Y", "y", " да ", "нет "[:0] + "да\t"]
+    true = ["1", "1.0", "да", "Да", "ДА", "true", "True", "TRUE", "yes", "Yes", "Y", "y", " да ", "нет\u00a0"[:0] + "да\t"]
     false = ["0", "0.0", "нет", "Нет", "НЕТ", "false", "False", "FALSE", "no", "No", "N", "n"]
     null = ["YES", "NO", "tRuE", "t", "2", "1,0", "", "-"]
     cells = [("text", v) for v in true + false + null] + [("bool", "True"), ("bool", "False"), ("blank", None), ("number", "1")]
@@ -61,8 +61,8 @@ def test_clean_flag(spark):
 def test_clean_number(spark):
     cases = {
         "1 234,56": Decimal("1234.56"),
-        "1 234,56": Decimal("1234.56"),
-        "1 234.56": Decimal("1234.56"),
+        "1\u00a0234,56": Decimal("1234.56"),
+        "1\u202f234.56": Decimal("1234.56"),
         "1,234": Decimal("1.234"),
         "-0,5": Decimal("-0.5"),
         "+5": Decimal("5"),
