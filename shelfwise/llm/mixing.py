@@ -19,7 +19,7 @@ from shelfwise.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents per bucket of a running total.
-_BUCKET_ROWS = 20_000
+_BUCKET_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
