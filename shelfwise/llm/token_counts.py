@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.llm.pieces import PieceEncoder
-
 LEAF_CHARS = 400
+_REMEMBERED = 500_000
 # A space between two characters other than white space always starts a pre-token.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
@@ -105,12 +104,25 @@ class TokenTree:
 
 
 def _counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
+    """Counts the tokens of texts, remembering those of up to _REMEMBERED pieces."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    encoder = PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
-    return lambda texts: encoder(pa.array(texts, pa.string()))[1].tolist()
+    known: dict[str, int] = {}
+
+    def count(texts: list[str]) -> list[int]:
+        pieces = []
+        for text in texts:
+            first, *rest = _CUT.split(text)
+            pieces.append([first, *(" " + piece for piece in rest)])
+        if len(known) > _REMEMBERED:
+            known.clear()
+        new = list({piece for own in pieces for piece in own if piece not in known})
+        known.update(zip(new, (len(e) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [sum(map(known.__getitem__, own)) for own in pieces]
+
+    return count
 
 
 def count_tokens(text: Column, tokenizer_file: str) -> Column:
