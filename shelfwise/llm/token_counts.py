@@ -8,17 +8,21 @@ only these leaves and those whose boundary it touches, and updates the sums abov
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LEAF_CHARS = 400
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
+# How byte-level BPE vocabularies part a text before merging.
+_PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space between two characters other than white space always starts a pre-token.
 _CUT = re.compile(r" (?<=\S )(?=\S)")
 
@@ -103,12 +107,10 @@ class TokenTree:
         return self, edited, region_end - region_start
 
 
-def _counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
+def _counter(ranks: str) -> Callable[[list[str]], list[int]]:
     """Counts the tokens of texts, remembering those of up to _REMEMBERED pieces."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    by_bytes = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    encoding = tiktoken.Encoding("byte-bpe", pat_str=_PRE_TOKENS, mergeable_ranks=by_bytes, special_tokens={})
     known: dict[str, int] = {}
 
     def count(texts: list[str]) -> list[int]:
@@ -119,21 +121,22 @@ def _counter(tokenizer_json: str) -> Callable[[list[str]], list[int]]:
         if len(known) > _REMEMBERED:
             known.clear()
         new = list({piece for own in pieces for piece in own if piece not in known})
-        known.update(zip(new, (len(e) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        known.update((piece, len(encoding.encode_ordinary(piece))) for piece in new)
         return [sum(map(known.__getitem__, own)) for own in pieces]
 
     return count
 
 
-def count_tokens(text: Column, tokenizer_file: str) -> Column:
+def count_tokens(text: Column, ranks_file: str) -> Column:
     """The token tree of a text column; `tokens[1]` is the text's number of tokens.
 
+    `ranks_file` is a vocabulary in the rank format of tiktoken.
     Null and empty texts have a tree of one empty leaf."""
-    tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    ranks = Path(ranks_file).read_text(encoding="ascii")
 
     @F.arrow_udf(TREE_TYPE)
     def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _counter(tokenizer_json)
+        count = _counter(ranks)
         for texts in batches:
             leaves = [leaf_texts(t or "") for t in texts.to_pylist()]
             counts = iter(count([leaf for own in leaves for leaf in own]))
@@ -149,17 +152,17 @@ def _packed(trees: list[TokenTree]) -> pa.Array:
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, c) for c in columns], ["chars", "tokens"])
 
 
-def recount_tokens(text: Column, tree: Column, edits: Column, tokenizer_file: str) -> Column:
+def recount_tokens(text: Column, tree: Column, edits: Column, ranks_file: str) -> Column:
     """`tree`, `text` and `encoded` (characters encoded again) after the edits of each document.
 
     An edit replaces `removed` characters at `start` by `inserted`, in the text that the edits
     before it have left.  Places beyond the text mean its end; null edits, or null fields of
     one, change nothing."""
-    tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
+    ranks = Path(ranks_file).read_text(encoding="ascii")
 
     @F.arrow_udf(f"struct<tree:{TREE_TYPE},text:string,encoded:bigint>")
     def recount(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        count = _counter(tokenizer_json)
+        count = _counter(ranks)
         for texts, trees, edits_of in batches:
             new_trees, new_texts, encoded = [], [], []
             for body, packed, changes in zip(texts.to_pylist(), trees.to_pylist(), edits_of.to_pylist()):
