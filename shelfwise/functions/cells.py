@@ -24,8 +24,8 @@ from shelfwise.schema import (
 _DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _YEAR_FIRST = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _TIME_SUFFIX = "[ H:mm[:ss]]"
-# Excel serial of 9999-12-31, the last day a sheet can hold.
-_LAST_SERIAL = 2958465
+# Days either side of 1970 that a timestamp in microseconds can hold.
+_TIMESTAMP_DAYS = 106_000_000
 
 
 def _is_blank(kind: Column, value: Column) -> Column:
@@ -81,9 +81,7 @@ def clean_timestamp(kind: Column, value: Column) -> Column:
     Impossible dates and anything else give NULL."""
     serial = value.try_cast("decimal(38,10)")
     seconds = F.round((serial - F.lit(EXCEL_EPOCH_SERIAL)) * F.lit(86400), 0).cast("bigint")
-    from_serial = F.when(
-        (serial >= 0) & (serial <= _LAST_SERIAL), F.timestamp_seconds(seconds)
-    )
+    from_serial = F.when(F.abs(serial) < _TIMESTAMP_DAYS, F.timestamp_seconds(seconds))
     s = strip_ws(value)
     dotted = F.translate(s, "-/", "..")
     ladder = F.coalesce(

@@ -5,34 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums below this magnitude fit decimal(30,10), where the exact form cannot overflow.
-_EXACT_LIMIT = "100000000000000000000"
-
 
 def rounded_ratio_sql(numerator: str, divisor: str, places: int = 2) -> str:
     """numerator / divisor, both SQL expressions over decimals, rounded half away
     from zero to `places` decimals from the exact quotient, as decimal(18, places).
-    NULL when the divisor is 0 or NULL, or either side is NULL.
+    NULL when the divisor is 0 or NULL, when either side is NULL, and when the
+    quotient has no place in the result type.
 
     A plain decimal division rounds to six places first and then rounds again, so
-    1249996 / 10000000 would give 0.13.  Here the quotient is rounded once, by an
-    integral division of absolute values: (2 * 10^p * |a| + |b|) div (2 * |b|).
-    Sums beyond 10^20, out of reach of that exact form, fall back to the plain
-    division."""
+    1249996 / 10000000 would give 0.13.  Here the remainder splits off the whole
+    part without any rounding, and an integral division rounds the rest once.  The
+    operands may have up to 23 digits before the point (for two places): as many
+    as leave room for every product in 38 digits."""
     scale = 10**places
-    a = f"CAST(({numerator}) AS DECIMAL(30,10))"
-    b = f"CAST(({divisor}) AS DECIMAL(30,10))"
-    exact = (
-        f"(CASE WHEN ({a} < 0) <> ({b} < 0) THEN -1 ELSE 1 END)"
-        f" * (({2 * scale} * abs({a}) + abs({b})) div (2 * abs({b})))"
-        f" / {scale}"
-    )
-    sql = (
-        f"CAST(CASE WHEN ({divisor}) IS NULL OR ({divisor}) = 0 OR ({numerator}) IS NULL THEN NULL"
-        f" WHEN abs({numerator}) < {_EXACT_LIMIT} AND abs({divisor}) < {_EXACT_LIMIT} THEN {exact}"
-        f" ELSE round(try_divide({numerator}, {divisor}), {places}) END AS DECIMAL(18,{places}))"
-    )
-    return sql
+    kind = f"DECIMAL({35 - places},10)"
+    a, b = f"try_cast(({numerator}) AS {kind})", f"try_cast(({divisor}) AS {kind})"
+    rest = f"abs({a} % nullif({b}, 0))"
+    whole = f"try_divide(abs({a}) - {rest}, abs({b}))"
+    part = f"(({2 * scale} * {rest} + abs({b})) div nullif(2 * abs({b}), 0)) / {scale}"
+    sign = f"CASE WHEN ({a} < 0) <> ({b} < 0) THEN -1 ELSE 1 END"
+    return f"try_cast({sign} * (try_cast({whole} AS DECIMAL(18,0)) + {part}) AS DECIMAL(18,{places}))"
 
 
 def rounded_ratio(numerator: str, divisor: str, places: int = 2) -> Column:

@@ -137,9 +137,9 @@ def weekly_dynamics(history: DataFrame) -> DataFrame:
 
 def weekly_pivot(metrics: DataFrame, periods: Sequence | None = None) -> DataFrame:
     """Rows (pg, segment), one column per period and metric, named
-    `<yyyy-MM-dd HH:mm>_<metric>`.  The period list is the pivot's column list; it
+    `<period>_<metric>` with the full period.  The period list is the pivot's column list; it
     is read from the data when not given (one row per period, calendar-bounded)."""
-    labelled = metrics.withColumn("_label", F.date_format("period", "yyyy-MM-dd HH:mm"))
+    labelled = metrics.withColumn("_label", F.col("period").cast("string"))
     if periods is None:
         periods = [r[0] for r in labelled.select("_label").distinct().orderBy("_label").collect()]
     return labelled.groupBy("pg", "segment").pivot("_label", list(periods)).agg(

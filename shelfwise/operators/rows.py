@@ -34,23 +34,12 @@ def cell_of(column_name: str) -> Column:
     return cell(F.col(f"pos_{column_name}"))
 
 
-# Largest number of uploads whose layouts are broadcast: about 2 KB each, so
-# at most some 40 MB per executor.
-LAYOUT_BROADCAST_UPLOADS = 20000
-
-
-def with_layout(report_rows: DataFrame, layout: DataFrame, n_uploads: int) -> DataFrame:
+def with_layout(report_rows: DataFrame, layout: DataFrame) -> DataFrame:
     """Data rows (row_num > 1) beside their upload's layout.
 
-    The layout has one row per upload.  When the upload count is small it is
-    broadcast and the rows never move; otherwise both sides are sort-merge
-    joined on upload_id, where adaptive execution splits a skewed upload.  The
-    explicit choice also keeps the planner from broadcasting the sheet rows,
-    whose file size badly underestimates their size in memory."""
-    data = report_rows.filter(F.col("row_num") > 1)
-    if n_uploads <= LAYOUT_BROADCAST_UPLOADS:
-        return data.join(F.broadcast(layout), "upload_id")
-    return data.join(layout.hint("merge"), "upload_id")
+    The layout has one row per upload.  Whether it is broadcast or both sides are
+    shuffled is left to adaptive execution, which knows the measured bytes."""
+    return report_rows.filter(F.col("row_num") > 1).join(layout, "upload_id")
 
 
 def period_of(df_cell: Column) -> Column:
@@ -104,6 +93,22 @@ def keyed_rows(rows_with_layout: DataFrame) -> DataFrame:
     )
 
 
+def quarantine(rows_with_layout: DataFrame) -> DataFrame:
+    """Data rows without a valid key, with the reason and the cells as given."""
+    p = cell_of("period")
+    code = cell_of("item_code")
+    period = clean_timestamp(p["kind"], p["value"])
+    item_code = clean_text(code["kind"], code["value"])
+    dropped = rows_with_layout.filter(~key_valid(period, item_code))
+    return dropped.select(
+        "upload_id",
+        "row_num",
+        F.when(period.isNull(), "bad_period").otherwise("no_item_code").alias("reason"),
+        p["value"].alias("raw_period"),
+        code["value"].alias("raw_item_code"),
+    )
+
+
 def typed_rows(rows_with_layout: DataFrame, with_payload: bool = True) -> DataFrame:
     """Valid data rows as typed contract columns, with arrival order, file name and
     (optionally) the row payload.  Bad non-key cells are NULL; the row stays."""

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from shelfwise.functions.text import normalize_header, snake_key
 from shelfwise.schema import MEASURE_COLUMNS, PERIOD_ALIAS, PERIOD_HEADER, TYPED_COLUMNS
 
-# The contract is a schema definition, not data; more entries than this mean a wrong table.
-_CONTRACT_LIMIT = 1000
-
 
 @dataclass(frozen=True)
 class Contract:
@@ -28,9 +25,11 @@ class Contract:
 
     @classmethod
     def from_table(cls, contract: DataFrame) -> "Contract":
+        """The contract stored in a table; every header and column name must be unique."""
         rows = contract.select("position", "header", "column_name", "kind").collect()
-        if len(rows) > _CONTRACT_LIMIT:
-            raise ValueError(f"column contract has {len(rows)} rows; expected a few dozen")
+        for i, what in ((1, "header"), (2, "column name")):
+            if len({r[i] for r in rows}) < len(rows):
+                raise ValueError(f"the column contract repeats a {what}")
         rows = sorted(rows, key=lambda r: r[0])
         return cls(tuple((int(r[0]), r[1], r[2], r[3]) for r in rows))
 

@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 
 from shelfwise.operators import corrections as C
 from shelfwise.operators import metrics as M
+from shelfwise.plans.stored_load import seeded_store
 from shelfwise.schema import STORED_COLUMNS, STORED_SCHEMA
-from shelfwise.session import new_work_dir, use_utc
+from shelfwise.session import new_work_dir, remove_work_dir, staged, use_utc
 from shelfwise.sources.csv_exchange import read_csv, write_csv
-from shelfwise.sources.snapshot_store import PARTITION_COLUMN, SnapshotStore, duplicate_keys, evolve_schema
+from shelfwise.sources.snapshot_store import PARTITION_COLUMN, SnapshotStore, duplicate_keys
 from shelfwise.sources.tables import read_table
 
 METRIC_EXPORT_SCHEMA = T.StructType(
@@ -85,42 +86,28 @@ def setup_store(spark: SparkSession, path: str, table_name: str, migration_ts: d
 
 
 def snapshot_table_setup(spark: SparkSession, tables_dir: str, table_name: str = "stock_history") -> DataFrame:
-    """Status of the stored table `table_name` after setup.  An existing table
-    is read with the stored columns (a complete one is left as it is) and its key
-    is audited; the status row is returned."""
-    use_utc(spark)
-    table = evolve_schema(read_table(spark, tables_dir, table_name), datetime.now(timezone.utc))
-    dup = duplicate_keys(table).limit(1).collect()
-    if dup:
-        raise ValueError(f"{table_name}: key ({dup[0]['period']}, {dup[0]['item_code']!r}) is stored twice")
-    return table_status(table_name, table)
+    """Status of the stored table `table_name` of `tables_dir` after setup: created when
+    absent, brought to the stored columns when it lacks some, else left as it is."""
+    return setup_store(spark, f"{tables_dir}/{table_name}.parquet", table_name)
 
 
 def period_correction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """stock_history with rows of wrong periods moved to the right ones listed in
-    period_fixes; fails, changing nothing, on a key clash."""
+    """stock_history, kept in a snapshot store in a new work folder, after rows of wrong
+    periods have moved to the right ones listed in period_fixes."""
     use_utc(spark)
-    history = read_table(spark, tables_dir, "stock_history")
-    fixes = read_table(spark, tables_dir, "period_fixes")
-    return C.correct_periods(history, fixes)
+    store = seeded_store(read_table(spark, tables_dir, "stock_history"), new_work_dir(spark, "corrected-history"))
+    correct_store(store, read_table(spark, tables_dir, "period_fixes"))
+    return store.read()
 
 
-def correct_store(spark: SparkSession, store: SnapshotStore, fixes: DataFrame) -> None:
+def correct_store(store: SnapshotStore, fixes: DataFrame) -> None:
     """Period correction applied to a snapshot store: only the days of wrong and
-    right periods are rewritten, and days left empty are removed."""
-    history = store.read()
-    corrected = C.correct_periods(history, fixes)
-    m = C.fix_map(fixes)
-    days = (
-        m.select(F.to_date("wrong_period").alias("d"))
-        .union(m.select(F.to_date("right_period").alias("d")))
-        .distinct()
-    )
-    affected = corrected.join(days, F.to_date(corrected["period"]) == days["d"], "left_semi")
-    staged = new_work_dir(spark, "period-correction")
-    affected.write.mode("error").parquet(staged)
-    restaged = spark.read.parquet(staged)
-    remaining = {r[0] for r in restaged.select(F.to_date("period")).distinct().collect()}
-    emptied = [r[0] for r in days.collect() if r[0] not in remaining]
-    store.publish(restaged)
-    store.empty_days(emptied)
+    right periods are read and rewritten, and days left empty are removed.  Fails,
+    changing nothing, on a key clash."""
+    known = C.fix_map(fixes).collect()
+    days = sorted({p.date() for r in known for p in (r["wrong_period"], r["right_period"])})
+    corrected, folder = staged(C.correct_periods(store.read(days), fixes), "period-correction")
+    remaining = {r[0] for r in corrected.select(F.to_date("period")).distinct().collect()}
+    store.publish(corrected)
+    store.empty_days([d for d in days if d not in remaining])
+    remove_work_dir(store.spark, folder)

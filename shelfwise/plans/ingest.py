@@ -178,22 +178,7 @@ def upload_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows of admitted uploads that the load drops, with the reason."""
     rows = report_batch(spark, tables_dir).loaded_rows
-    return quarantine(rows)
-
-
-def quarantine(rows_with_layout: DataFrame) -> DataFrame:
-    p = R.cell_of("period")
-    code = R.cell_of("item_code")
-    period = clean_timestamp(p["kind"], p["value"])
-    item_code = clean_text(code["kind"], code["value"])
-    dropped = rows_with_layout.filter(~R.key_valid(period, item_code))
-    return dropped.select(
-        "upload_id",
-        "row_num",
-        F.when(period.isNull(), "bad_period").otherwise("no_item_code").alias("reason"),
-        p["value"].alias("raw_period"),
-        code["value"].alias("raw_item_code"),
-    )
+    return R.quarantine(rows)
 
 
 def bad_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:

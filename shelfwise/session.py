@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -28,3 +28,19 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below work_root for one run of one job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(table: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """`table` written as Parquet to a new work folder and read back, and that folder.
+
+    What is built on it starts from the files: nothing is computed twice."""
+    spark = table.sparkSession
+    folder = new_work_dir(spark, purpose)
+    table.write.mode("error").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder), folder
+
+
+def remove_work_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run got from `new_work_dir`, once its data is published."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

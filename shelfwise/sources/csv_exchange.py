@@ -5,13 +5,16 @@ string reads back as NULL.  The options below keep leading and trailing spaces,
 quote RFC-4180 style (a quote inside a value is doubled), write NULL as the
 marker \\N and an empty string as "", accept line breaks inside quoted values,
 and write timestamps with microseconds.  Reading takes the table's own schema,
-so decimals come back exact.  A text value equal to the marker itself would read
-back as NULL.
+so decimals come back exact.  Text that starts with a backslash gets another one in
+front, so none is taken for the marker; reading removes it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
@@ -26,8 +29,14 @@ _COMMON = {
 }
 
 
+def _each_text(df: DataFrame, change: Callable[[Column], Column], but: list[str]) -> DataFrame:
+    texts = [c for c, kind in df.dtypes if kind == "string" and c not in but]
+    return df.withColumns({c: change(F.col(c)) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("error")
+    escaped = _each_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c), partition_by or [])
+    w = escaped.write.mode("error")
     for k, v in _COMMON.items():
         w = w.option(k, v)
     w = w.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
@@ -40,4 +49,5 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     r = spark.read.schema(schema)
     for k, v in _COMMON.items():
         r = r.option(k, v)
-    return r.option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    rows = r.option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    return _each_text(rows, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c), [])

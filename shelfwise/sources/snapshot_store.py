@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.schema import KEY_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
+from shelfwise.session import remove_work_dir, staged
 
 PARTITION_COLUMN = "period_date"
 
@@ -56,50 +57,51 @@ class SnapshotStore:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
-    def read(self) -> DataFrame:
-        """The stored rows with the stored columns (without the partition column)."""
+    def read(self, days: list | None = None) -> DataFrame:
+        """The stored rows with the stored columns; with `days`, only the files of those
+        calendar days are read."""
         schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.path).drop(PARTITION_COLUMN)
+        table = self.spark.read.schema(schema).parquet(self.path)
+        if days is not None:
+            table = table.filter(F.col(PARTITION_COLUMN).isin(days))
+        return table.drop(PARTITION_COLUMN)
 
     def setup(self, migration_ts: datetime) -> DataFrame:
-        """Create the table when absent; bring an existing one to the stored
-        columns (one rewrite, only when columns are missing).  Returns the table."""
+        """Create the table when absent; bring an existing one to the stored columns (one
+        rewrite, only when its files lack some).  Returns the table."""
         if not self.exists():
             self.write_all(self.spark.createDataFrame([], STORED_SCHEMA))
             return self.read()
-        current = self.read()
-        if [c for c in STORED_COLUMNS if c not in current.columns]:
-            staged = f"{self.path}.evolve-{int(datetime.now().timestamp())}"
-            evolve_schema(current, migration_ts).write.mode("error").parquet(staged)
-            self.write_all(self.spark.read.parquet(staged))
+        current = self.spark.read.parquet(self.path)
+        if set(STORED_COLUMNS) - set(current.columns):
+            complete, folder = staged(evolve_schema(current, migration_ts), "evolve")
+            self.write_all(complete)
+            remove_work_dir(self.spark, folder)
         return self.read()
 
+    def _write(self, rows: DataFrame) -> None:
+        """Rows go to the folder of their day.  They are gathered by day first, so that a day
+        has few files; adaptive execution keeps large days split."""
+        by_day = rows.select(*STORED_COLUMNS, F.to_date("period").alias(PARTITION_COLUMN)).hint("rebalance", PARTITION_COLUMN)
+        by_day.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path)
+
     def write_all(self, table: DataFrame) -> None:
         """Replace the whole table (a reload)."""
-        (
-            table.select(*STORED_COLUMNS)
-            .withColumn(PARTITION_COLUMN, F.to_date("period"))
-            .write.mode("overwrite")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.path)
-        )
+        self._with_overwrite("static", table)
 
     def publish(self, touched_rows: DataFrame) -> None:
         """Overwrite exactly the day partitions present in `touched_rows`, which
-        must hold every row of those days.  The overwrite mode is set on the
-        session of `touched_rows` (inside foreachBatch that is the stream's own
-        session, not the one that opened the store)."""
-        session = touched_rows.sparkSession
+        must hold every row of those days."""
+        self._with_overwrite("dynamic", touched_rows)
+
+    def _with_overwrite(self, mode: str, rows: DataFrame) -> None:
+        """Write under an overwrite mode, set on the session of `rows`: inside foreachBatch
+        that is the stream's own session, not the one that opened the store."""
+        session = rows.sparkSession
         previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
         try:
-            (
-                touched_rows.select(*STORED_COLUMNS)
-                .withColumn(PARTITION_COLUMN, F.to_date("period"))
-                .write.mode("overwrite")
-                .partitionBy(PARTITION_COLUMN)
-                .parquet(self.path)
-            )
+            self._write(rows)
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

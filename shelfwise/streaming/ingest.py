@@ -24,13 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators import merge as MG
 from shelfwise.operators import metrics as M
-from shelfwise.operators import rows as R
 from shelfwise.operators.reports import ReportBatch
 from shelfwise.operators.sheets import Contract
-from shelfwise.schema import STORED_COLUMNS, STORED_SCHEMA
-from shelfwise.session import new_work_dir
+from shelfwise.plans.stored_load import load_batch
 from shelfwise.sources.snapshot_store import SnapshotStore
 
 CELL = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
@@ -58,27 +55,6 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return uploads, rows
 
 
-def load_batch(
-    spark: SparkSession,
-    store: SnapshotStore,
-    reports: ReportBatch,
-    load_ts: datetime,
-) -> DataFrame:
-    """Upsert one batch into the store, rewriting only the touched days.
-    Returns the day partitions as published (staged copy)."""
-    history = store.read()
-    new = R.as_snapshot_rows(reports.winners, load_ts)
-    new_days = reports.valid_keys.select(F.to_date("period").alias("_day")).distinct()
-    old_days = history.join(new_days, F.to_date(history["period"]) == new_days["_day"], "left_semi")
-    base = history.agg(F.max("id")).scalar()
-    merged = MG.merge_snapshots(old_days, new, *reports.id_bounds(), base_id=base)
-    staged = new_work_dir(spark, "ingest-stage")
-    merged.select(*STORED_COLUMNS).write.mode("error").parquet(staged)
-    published = spark.read.schema(STORED_SCHEMA).parquet(staged)
-    store.publish(published)
-    return published
-
-
 class ContinuousIngest:
     """Wiring of the landing folder, the store and the batch outputs."""
 
@@ -105,13 +81,11 @@ class ContinuousIngest:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         uploads, rows = split_batch(batch)
         reports = ReportBatch(uploads, rows, self.contract)
-        published = load_batch(spark, self.store, reports, self.clock())
+        days = load_batch(self.store, reports, self.clock())
         replies = reports.summary().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._overwrite_days(replies, self.replies_dir, "batch_id")
-        if self.metrics_dir:
-            # Touched periods are whole in the published days, so their groups
-            # can be recomputed from the staged copy alone.
-            metrics = M.group_metrics(published).withColumn("period_date", F.to_date("period"))
+        if self.metrics_dir and days:
+            metrics = M.group_metrics(self.store.read(days)).withColumn("period_date", F.to_date("period"))
             self._overwrite_days(metrics, self.metrics_dir, "period_date")
 
     def _overwrite_days(self, df: DataFrame, path: str, partition: str) -> None:
@@ -124,11 +98,11 @@ class ContinuousIngest:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
     def start(self, checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-        # Old files are still new uploads: never skip a file for its age.
+        # Old files are still new uploads: this age reaches back before 1970, so none is skipped.
         reader = (
             self.spark.readStream.schema(LANDING_SCHEMA)
             .option("recursiveFileLookup", "true")
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", "36500d")
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
