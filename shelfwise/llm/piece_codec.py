@@ -32,6 +32,16 @@ SPACE = "▁"
 _UNKNOWN = -1e9
 
 
+def _stand_alone(text: str, last: list[str | None], upto: int) -> range:
+    """Where no piece ends, up to a position, the character before it stands alone; returns
+    the positions settled so."""
+    start = upto
+    while last[start] is None:
+        last[start] = text[start - 1]
+        start -= 1
+    return range(start + 1, upto + 1)
+
+
 class PieceModel:
     """Pieces and scores of a serialized SentencePiece model."""
 
@@ -54,7 +64,7 @@ class PieceModel:
         self.decoded[self.unknown] = f"{SPACE}⁇{SPACE}".encode()
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
         self.apart = lru_cache(1 << 18)(self._apart)
 
@@ -74,32 +84,37 @@ class PieceModel:
 
     def segment(self, text: str) -> list[str]:
         """The pieces of a normalized text; characters that no piece covers stand alone."""
-        last, best = [""] + [None] * len(text), [0.0] + [-np.inf] * len(text)
-        scores, by_merges, apart, done = self.scores, self.by_merges, self.apart, 0
-
-        def alone(upto: int) -> None:
-            """Positions where no piece ends get the character before them."""
-            for e in range(done + 1, upto + 1):
-                if last[e] is None:
-                    last[e], best[e] = text[e - 1], best[e - 1] + _UNKNOWN
-
-        for end, piece in self.automaton.iter(text):
-            if end > done:
-                alone(end)
-                done = end
-            start = end + 1 - len(piece)
-            if by_merges:
-                if last[end + 1] is None and apart(last[start], piece):
-                    last[end + 1] = piece
-            elif best[start] + scores[piece] > best[end + 1]:
-                last[end + 1], best[end + 1] = piece, best[start] + scores[piece]
-        alone(len(text))
+        last: list[str | None] = [""] + [None] * len(text)
+        relax = self._keep_apart if self.by_merges else self._keep_best
+        relax(text, last)
+        _stand_alone(text, last, len(text))
         out, at = [], len(text)
         while at:
             out.append(last[at])
             at -= len(last[at])
         return out[::-1]
 
+    def _keep_apart(self, text: str, last: list[str | None]) -> None:
+        """Find the last piece up to every position for a merge model."""
+        apart = self.apart
+        for end, (piece, length) in self.automaton.iter(text):
+            if last[end + 1] is None:
+                start = end + 1 - length
+                if last[start] is None:
+                    _stand_alone(text, last, start)
+                if apart(last[start], piece):
+                    last[end + 1] = piece
+
+    def _keep_best(self, text: str, last: list[str | None]) -> None:
+        """Find the last piece of the best sum of scores up to every position."""
+        best = [0.0] + [-np.inf] * len(text)
+        for end, (piece, length) in self.automaton.iter(text):
+            start = end + 1 - length
+            for i in _stand_alone(text, last, start):
+                best[i] = best[i - 1] + _UNKNOWN
+            if best[start] + self.scores[piece] > best[end + 1]:
+                last[end + 1], best[end + 1] = piece, best[start] + self.scores[piece]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Ids of words that carry their leading space."""
         out = []
