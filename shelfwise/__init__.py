@@ -9,7 +9,7 @@ movement and exports.
 Layout:
   functions/  Column expressions: header normalisation, cell cleaners, payload JSON.
   operators/  DataFrame -> DataFrame building blocks (layout, typed rows, merge, metrics).
-  sources/    Table readers, workbook scan, CSV exchange, snapshot store, JDBC sync.
+  sources/    Table readers, workbook scan, CSV exchange, snapshot store.
   plans/      Complete jobs, one function per job taking (spark, tables_dir).
   streaming/  Continuous ingest of a landing folder with Structured Streaming.
 """

@@ -67,6 +67,3 @@ EXCEL_EPOCH_SERIAL = 25569
 # Default thresholds of the weekly metrics view.
 SLOW_TURNS_BELOW = 2
 MATERIAL_STOCK_COST = 100000
-
-# Excel sheets hold at most this many rows; used to space generated ids.
-MAX_SHEET_ROWS = 1048576

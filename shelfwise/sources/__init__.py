@@ -1 +1 @@
-"""Readers and writers: input tables, workbooks, CSV exchange, the snapshot store, JDBC."""
+"""Readers and writers: input tables, workbooks, CSV exchange, the snapshot store."""
