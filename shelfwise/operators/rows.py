@@ -20,7 +20,8 @@ from shelfwise.functions.cells import (
     clean_timestamp,
     payload_value,
 )
-from shelfwise.schema import MEASURE_COLUMNS, STORED_COLUMNS, TEXT_COLUMNS
+from shelfwise.functions.text import strip_ws
+from shelfwise.schema import MEASURE_COLUMNS, STORED_COLUMNS, SUM_TYPE, TEXT_COLUMNS, TOTAL_LABEL
 
 ARRIVAL_ORDER = ["received_ts", "landing_path", "row_num"]
 
@@ -143,3 +144,28 @@ def as_snapshot_rows(winners: DataFrame, load_ts) -> DataFrame:
     for id generation."""
     stamped = stamp_lineage(winners, load_ts)
     return stamped.select("upload_id", "row_num", *[c for c in STORED_COLUMNS if c != "id"])
+
+
+def control_totals(rows_with_layout: DataFrame) -> DataFrame:
+    """The measures of every total row beside the sums over the data rows of the same upload.
+
+    A total row says so in place of an item and has no item code.  Totals cover the whole sheet,
+    so rows without a valid key and repeated rows count.  One row per total row and measure whose
+    cell parses: `stated`, `summed` (0 when no cell parses) and `difference`."""
+    item, code = cell_of("item"), cell_of("item_code")
+    is_total = F.coalesce(F.lower(strip_ws(item["value"])) == TOTAL_LABEL, F.lit(False)) & item_code_of(code).isNull()
+
+    def measure(c: str) -> Column:
+        return clean_number(cell_of(c)["kind"], cell_of(c)["value"])
+
+    stated = F.array(*[F.struct(F.lit(c).alias("column_name"), measure(c).alias("stated")) for c in MEASURE_COLUMNS])
+    totals = rows_with_layout.filter(is_total).select("upload_id", "row_num", stated.alias("_stated"))
+    totals = totals.dropDuplicates(["upload_id", "row_num"])
+    sums = rows_with_layout.filter(~is_total).groupBy("upload_id").agg(*[F.sum(measure(c)).alias(c) for c in MEASURE_COLUMNS])
+    by_name = F.create_map(*[x for c in MEASURE_COLUMNS for x in (F.lit(c), F.col(c))])
+    out = totals.join(sums.select("upload_id", by_name.alias("_sums")), "upload_id", "left")
+    out = out.select("upload_id", "row_num", "_sums", F.inline("_stated")).filter("stated is not null")
+    summed = F.coalesce(F.try_element_at("_sums", F.col("column_name")), F.lit(0)).cast(SUM_TYPE)
+    return out.select(
+        "upload_id", "row_num", "column_name", "stated", summed.alias("summed"), (F.col("stated") - summed).cast(SUM_TYPE).alias("difference")
+    )

@@ -219,3 +219,8 @@ def bad_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.filter(F.col("_c.p").isNotNull()).select(
         "upload_id", "_c.column_name", "_c.filled", "_c.bad"
     )
+
+
+def control_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The total rows of admitted reports against the sums of their rows."""
+    return R.control_totals(report_batch(spark, tables_dir).loaded_rows)

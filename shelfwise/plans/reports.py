@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import history as H
 from shelfwise.operators import metrics as M
+from shelfwise.operators import stock_control
 from shelfwise.session import use_utc
 from shelfwise.sources.tables import read_table
 
@@ -131,3 +132,19 @@ def payload_field_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stock_cover_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weeks of stock cover per week, parent group and segment."""
     return H.stock_cover_weeks(_history(spark, tables_dir))
+
+
+def aging_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock at cost by how many weeks in a row its items have not sold."""
+    history = _history(spark, tables_dir)
+    return stock_control.aging_buckets(history, read_table(spark, tables_dir, "sales_archive"))
+
+
+def abc_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each week's items as A, B or C by their part in revenue."""
+    return stock_control.abc_classification(_history(spark, tables_dir))
+
+
+def dead_stock_decision_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the stock under each decision on dead stock has gone since."""
+    return stock_control.dead_stock_decision_outcome(_history(spark, tables_dir))

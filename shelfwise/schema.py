@@ -57,6 +57,9 @@ MISSING_MARKERS = [
 PERIOD_HEADER = "Period"
 PERIOD_ALIAS = "Период"
 
+# What a sheet's total row says in place of an item, in lower case.
+TOTAL_LABEL = "итого"
+
 # Text layouts tried in order for a period cell that is not year-first text,
 # after '-' and '/' have become '.'.  Each may carry a time of day.
 DAY_FIRST_LADDER = ["d.M.yyyy", "d.M.yy", "M.d.yyyy", "M.d.yy", "yyyy.M.d"]

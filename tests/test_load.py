@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import rows as R
 from shelfwise.operators.reports import ReportBatch
 from shelfwise.operators.sheets import Contract
 from shelfwise.plans.loading import upsert
@@ -138,3 +139,20 @@ def test_last_row_wins_prefers_later_upload_then_row(spark, contract):
     ])
     w2 = sorted((r.item_code, r.row_num) for r in batch(spark, u2, contract).winners.collect())
     assert w2 == [("K", 3), ("K ", 4)]
+
+
+def test_control_totals_cover_all_data_rows(spark, contract):
+    uploads = Uploads().add(1, "a.xlsx", datetime(2026, 1, 5, 12), HEADERS, [
+        record(period="05.01.2026", item="Nail", item_code="A", revenue="1 000,50", curr_stock_cost=10),
+        record(period="05.01.2026", item="Nail", item_code="A", revenue="1 000,50", curr_stock_cost="12%"),
+        record(item="Screw", revenue=-0.5),
+        record(item=" ИТОГО ", revenue=2001, curr_stock_cost="10,25", sales_cost=0, turns_rub="-"),
+        record(period="05.01.2026", item="Итого", item_code="B", revenue=5),
+    ])
+    uploads.add(2, "b.xls", datetime(2026, 1, 5, 13), HEADERS, [record(item="Итого", revenue=1)])
+    rows = R.control_totals(batch(spark, uploads, contract).loaded_rows).collect()
+    assert {(r.upload_id, r.row_num, r.column_name, r.stated, r.summed, r.difference) for r in rows} == {
+        (1, 5, "revenue", Decimal(2001), Decimal("2005.5"), Decimal("-4.5")),
+        (1, 5, "curr_stock_cost", Decimal("10.25"), Decimal(10), Decimal("0.25")),
+        (1, 5, "sales_cost", Decimal(0), Decimal(0), Decimal(0)),
+    }

@@ -14,7 +14,7 @@ import pytest
 from shelfwise.plans import exchange, reports
 from shelfwise.plans.reference_sql import reference_sql
 
-TABLES = ["stock_history", "period_fixes", "report_uploads", "report_rows", "column_contract"]
+TABLES = ["stock_history", "period_fixes", "report_uploads", "report_rows", "column_contract", "sales_archive"]
 
 
 def jobs():
