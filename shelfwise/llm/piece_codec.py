@@ -57,11 +57,12 @@ class PieceModel:
         named_bytes = {f"<0x{b:02X}>": bytes([b]) for b in range(256)}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == kinds.UNKNOWN)
         self.byte_ids = {named_bytes[p.piece][0]: i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
-        self.decoded = [
+        decoded = [
             named_bytes[p.piece] if p.type == kinds.BYTE else b"" if p.type == kinds.CONTROL else p.piece.encode()
             for p in proto.pieces
         ]
-        self.decoded[self.unknown] = f"{SPACE}⁇{SPACE}".encode()
+        decoded[self.unknown] = f"{SPACE}⁇{SPACE}".encode()
+        self.decoded = pa.array(decoded, pa.binary())
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, (piece, len(piece)))
@@ -131,9 +132,21 @@ class PieceModel:
             out.append(ids)
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join([self.decoded[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")
-        return text.removeprefix(" ")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts of lists of ids."""
+        parts = self.decoded.take(ids.flatten())
+        offsets, data = np.frombuffer(parts.buffers()[1], np.int32), parts.buffers()[2]
+        bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0))])
+        ends = offsets[bounds].tolist() if len(parts) else [0] * len(bounds)
+        texts = (data[a:b].to_pybytes() if b > a else b"" for a, b in zip(ends, ends[1:]))
+        return [t.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ") for t in texts]
+
+
+@lru_cache(1)
+def _codec(serialized: bytes) -> tuple[PieceModel, PieceEncoder]:
+    """A model and its encoder, kept by a Python worker from task to task with the words known."""
+    model = PieceModel(serialized)
+    return model, PieceEncoder(model.encode_words)
 
 
 def encode_pieces(text: Column, model_file: str) -> Column:
@@ -142,8 +155,7 @@ def encode_pieces(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(serialized)
-        encoder = PieceEncoder(model.encode_words)
+        model, encoder = _codec(serialized)
         for texts in batches:
             spaced = [model.processor.normalize(t or "").replace(SPACE, " ") for t in texts.to_pylist()]
             ids, counts = encoder(pa.array(spaced, pa.string()))
@@ -162,8 +174,8 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(serialized)
+        model, _ = _codec(serialized)
         for lists in batches:
-            yield pa.array([model.decode(x or []) for x in lists.to_pylist()], pa.string())
+            yield pa.array(model.decode(lists), pa.string())
 
     return decode(ids)

@@ -14,12 +14,14 @@ leaves one result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfwise.llm.pieces import PieceEncoder
 from shelfwise.llm.staging import bound_batches
@@ -127,6 +129,15 @@ def _lookup(shard: dict, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarra
             yield key, int(place), ids[place : place + n]
 
 
+@lru_cache(1)
+def _encoder(tokenizer_json: str) -> tuple[int, PieceEncoder]:
+    """The vocabulary size of a tokenizer and its encoder, kept by a Python worker from task to
+    task with the pieces known."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    encode = PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    return tokenizer.get_vocab_size(), encode
+
+
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> None:
@@ -139,11 +150,8 @@ def write_tokens(
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        id_type = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        encode = PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        vocabulary_size, encode = _encoder(tokenizer_json)
+        id_type = np.dtype("<u2" if max(vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
         keys, lengths, ids, held = [], [], [], 0
         for batch in batches:
             flat, counts = encode(batch.column(1))

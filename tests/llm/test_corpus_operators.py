@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -155,7 +156,7 @@ def test_pieces_equal_the_library():
     for text in texts:
         words = [model.processor.normalize(text).replace(piece_codec.SPACE, " ")]
         ids = [i for own in model.encode_words(words) for i in own]
-        assert ids == model.processor.encode(text) and model.decode(ids) == text
+        assert ids == model.processor.encode(text) and model.decode(pa.array([ids, None], pa.list_(pa.int32()))) == [text, ""]
 
 
 def test_round_trip_column(spark, docs):
