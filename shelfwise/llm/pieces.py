@@ -39,6 +39,33 @@ def cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return pieces.dictionary_encode(), np.diff(np.searchsorted(starts, offsets))
 
 
+def joinable(pieces: pa.StringArray) -> np.ndarray:
+    """Which pieces start with a space and have no other white space around them: these stay
+    apart when they follow each other in one text.  Pieces are not empty."""
+    offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset : pieces.offset + len(pieces) + 1]
+    data = np.concatenate([np.frombuffer(pieces.buffers()[2] or b"", np.uint8), np.zeros(1, np.uint8)])
+    starts, ends = offsets[:-1], offsets[1:]
+    second, last = data[starts + 1], data[ends - 1]
+    wide = _SPACE_LEADS[data[ends - 2]] | _SPACE_LEADS[data[ends - 3]]
+    open_end = _SPACES[last] | wide & (last >= 0x80)
+    return (data[starts] == 0x20) & (ends - starts > 1) & ~(_SPACES[second] | _SPACE_LEADS[second] | open_end)
+
+
+def ids_of_texts(
+    pieces: pa.DictionaryArray, counts: np.ndarray, ids: np.ndarray, firsts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts that `cut` has cut, in order, and the number of ids of each text.
+
+    The ids of the different pieces lie in `ids`, those of each from its place in `firsts` on."""
+    index = pieces.indices.to_numpy(zero_copy_only=False)
+    of_piece = lengths[index] if len(index) else np.zeros(0, np.int64)
+    ends = np.cumsum(of_piece)
+    shift = firsts[index] - (ends - of_piece) if len(index) else of_piece
+    out = ids[np.repeat(shift, of_piece) + np.arange(of_piece.sum())]
+    bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
+    return out, np.diff(bounds)
+
+
 class PieceEncoder:
     """Encodes texts piece by piece and remembers pieces between batches.
 
@@ -59,11 +86,4 @@ class PieceEncoder:
         found = [self.known[p] for p in distinct]
         ids = np.frombuffer(b"".join(found), np.uint32)
         lengths = np.array([len(f) // 4 for f in found], np.int64)
-        firsts = np.cumsum(lengths) - lengths
-        index = pieces.indices.to_numpy(zero_copy_only=False)
-        of_piece = lengths[index] if len(index) else np.zeros(0, np.int64)
-        ends = np.cumsum(of_piece)
-        shift = firsts[index] - (ends - of_piece) if len(index) else of_piece
-        out = ids[np.repeat(shift, of_piece) + np.arange(of_piece.sum())]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        return out, np.diff(bounds)
+        return ids_of_texts(pieces, counts, ids, np.cumsum(lengths) - lengths, lengths)

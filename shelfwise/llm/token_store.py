@@ -13,6 +13,7 @@ leaves one result.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -23,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm.pieces import PieceEncoder
+from shelfwise.llm.pieces import cut, ids_of_texts, joinable
 from shelfwise.llm.staging import bound_batches
 
 # Ids per shard; a longer document has a shard of its own.
 SHARD_IDS = 4_000_000
+# Pieces that the tokenizer gets as one text.
+_TOGETHER = 256
 # Keys per bucket of the hash, on average.
 _BUCKET_KEYS = 4
 _SHARD = pa.schema(
@@ -129,19 +132,64 @@ def _lookup(shard: dict, keys: np.ndarray) -> Iterator[tuple[int, int, np.ndarra
             yield key, int(place), ids[place : place + n]
 
 
+class TextEncoder:
+    """Encodes batches of texts, each different piece once.
+
+    The tokenizer gets many pieces as one text.  Byte-level vocabularies write one character a
+    byte, so the characters of the tokens tell where a piece ends."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_joined(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces that may follow each other, and the number of ids of each."""
+        offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset : pieces.offset + len(pieces) + 1]
+        data, ends = memoryview(pieces.buffers()[2]), offsets[1:] - offsets[0]
+        cuts = [*offsets[:-1:_TOGETHER].tolist(), int(offsets[-1])]
+        ids = np.concatenate(self._encode([str(data[a:b], "utf-8") for a, b in zip(cuts, cuts[1:])]))
+        reached = np.cumsum(self.widths[ids])
+        stops = np.searchsorted(reached, ends) + 1
+        if stops[-1] > len(ids) or (reached[stops - 1] != ends).any():
+            raise ValueError("the tokenizer's vocabulary is not byte-level")
+        return ids, np.diff(stops, prepend=0)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids (uint32) of all texts in order, and the number of ids of each text."""
+        pieces, counts = cut(texts)
+        different = pieces.dictionary
+        if not len(different):
+            return np.zeros(0, np.uint32), counts
+        follows = joinable(different)
+        alone = self._encode(different.filter(pa.array(~follows)).to_pylist())
+        ids, lengths = np.concatenate([np.zeros(0, np.uint32), *alone]), np.zeros(len(different), np.int64)
+        lengths[~follows] = [len(a) for a in alone]
+        firsts = np.zeros_like(lengths)
+        firsts[~follows] = np.cumsum(lengths[~follows]) - lengths[~follows]
+        if follows.any():
+            joined, lengths[follows] = self._encode_joined(different.filter(pa.array(follows)))
+            firsts[follows] = len(ids) + np.cumsum(lengths[follows]) - lengths[follows]
+            ids = np.concatenate([ids, joined])
+        return ids_of_texts(pieces, counts, ids, firsts, lengths)
+
+
 @lru_cache(1)
-def _encoder(tokenizer_json: str) -> tuple[int, PieceEncoder]:
-    """The vocabulary size of a tokenizer and its encoder, kept by a Python worker from task to
-    task with the pieces known."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    encode = PieceEncoder(lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
-    return tokenizer.get_vocab_size(), encode
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """An encoder that a Python worker keeps from task to task."""
+    # Spark runs a task on each core, so the tokenizer needs no threads of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return TextEncoder(tokenizer_json)
 
 
 def write_tokens(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> None:
-    """Encode every text with the tokenizer of `tokenizer_file` and write a store to `folder`.
+    """Encode every text with the byte-level tokenizer of `tokenizer_file` and write a store to `folder`.
 
     Every document ends with `end_id`; null and empty texts are that id alone.  Rows that repeat
     a key are stored one after the other as one document.  Rows without a key could not be found
@@ -150,8 +198,8 @@ def write_tokens(
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary_size, encode = _encoder(tokenizer_json)
-        id_type = np.dtype("<u2" if max(vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
+        encode = _encoder(tokenizer_json)
+        id_type = np.dtype("<u2" if max(len(encode.widths), end_id + 1) <= 1 << 16 else "<u4")
         keys, lengths, ids, held = [], [], [], 0
         for batch in batches:
             flat, counts = encode(batch.column(1))
