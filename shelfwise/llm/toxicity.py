@@ -1,9 +1,10 @@
 """Toxic documents and the sentences that make them so, learnt from labels of whole documents.
 
 Every sentence has a probability of its own, from the words in it, and a document is toxic
-unless all its sentences are harmless (noisy-or).  Training only sees the document labels: in a
-toxic document the blame goes to the sentences that explain the label best, which in turn
-teaches the words.
+unless all its sentences are harmless (noisy-or).  A sentence without a telling word has
+probability 0, so length alone makes no text toxic; one small base rate for the document covers
+what no word explains.  Training only sees the document labels: in a toxic document the blame
+goes to the sentences that explain the label best, which in turn teaches the words.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _LEAST_TIE = 15.0
 # Words of one stem share its evidence: endings vary more than insults do.
 _STEM = 7
 _STEPS = 150
-# Log-odds of a sentence without a telling word: a thousand of them still make no toxic text.
+# Log-odds of a document without a telling word, however long it is.
 _HARMLESS = -9.0
 # Blame that a word must earn, in documents, before it has a weight.
 _LEAST_BLAME = 0.5
@@ -42,7 +43,7 @@ _LEAST_BLAME = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of known words, and the log-odds of a sentence without any."""
+    """Weights of known words, and the log-odds of a document without any."""
 
     words: dict[str, int]
     weights: np.ndarray
@@ -55,8 +56,12 @@ class ToxicityModel:
         """Probability of every sentence of all texts in order, and the text it belongs to."""
         ids, counts = encoder(texts)
         sentence, owner = _sentences(ids, counts)
-        odds = self.bias + np.bincount(sentence, self.weights[ids], len(owner))
-        return _probability(odds), owner
+        return _caused(self.bias, np.bincount(sentence, self.weights[ids], len(owner))), owner
+
+    def documents(self, sentences: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+        """Probability of each of `count` texts, from those of its sentences and the base rate."""
+        harmless = np.bincount(owner, np.log1p(-sentences), count)
+        return -np.expm1(harmless + np.log1p(-_probability(self.bias)))
 
 
 def _probability(odds: np.ndarray) -> np.ndarray:
@@ -64,6 +69,13 @@ def _probability(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
+def _caused(bias: float, weight: np.ndarray) -> np.ndarray:
+    """Probability that words of this total weight make a text toxic which is not so anyway;
+    0 without weight."""
+    base = _probability(bias)
+    return (_probability(bias + weight) - base) / (1 - base)
+
+
 def _forms(word: str) -> list[str]:
     """What is learnt about a word: itself and, of a longer one, its stem."""
     word = word.lower()
@@ -119,6 +131,9 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     ids, counts = ToxicityModel(words, weights, _HARMLESS).encoder()(pa.array(texts, pa.string()))
     sentence, owner = _sentences(ids, counts)
     ids, sentence = ids[ids > 0], sentence[ids > 0]
+    # Only sentences with such a word can take blame, so long texts teach as much as short ones.
+    telling, sentence = np.unique(sentence, return_inverse=True)
+    owner = owner[telling]
     spread = np.zeros(len(weights))
     for _ in range(_STEPS):
         p = _probability(_HARMLESS + np.bincount(sentence, weights[ids], len(owner)))
@@ -144,14 +159,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def toxicity(text: Column, model: ToxicityModel, offence: float = 0.5) -> Column:
     """`score`, the probability that a text is toxic, and `offending`, its sentences whose own
-    probability is at least `offence`.  Null counts as empty: one harmless sentence."""
+    probability is at least `offence`.  Null counts as empty: it has the base rate only."""
 
     @F.arrow_udf("struct<score:double,offending:array<string>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = model.encoder()
         for texts in batches:
             p, owner = model.sentences(encoder, texts)
-            scores = -np.expm1(np.bincount(owner, np.log1p(-p), len(texts)))
+            scores = model.documents(p, owner, len(texts))
             firsts = np.searchsorted(owner, np.arange(len(texts)))
             offending = [[] for _ in range(len(texts))]
             for i in np.flatnonzero(p >= offence):

@@ -214,6 +214,13 @@ def test_toxicity_finds_sentences():
     assert ((worst > 0.5) == np.array(labels[300:])).all()
 
 
+def test_length_alone_is_not_toxic():
+    model = toxicity.ToxicityModel({"dolt": 1}, np.array([0, 20.0]), toxicity.fit([], []).bias)
+    clean = "The river runs past the mill. " * 50_000
+    scores = model.documents(*model.sentences(model.encoder(), pa.array([clean, clean + "You dolt.", ""])), 3)
+    assert scores[0] == scores[2] < 0.001 and scores[1] > 0.99
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
