@@ -25,10 +25,8 @@ from shelfwise.llm.staging import bound_batches
 
 SENTENCE_END = r"[.!?\n]+"
 _TOKEN = re.compile(rf"({SENTENCE_END})|[^\W\d_]+")
-# Bounds of training: documents, and characters of each (a longer one gives its sentences
-# from a random place on).
+# Documents that training reads at most.
 TRAINING_ROWS = 10_000
-TRAINING_CHARS = 20_000
 # Log-likelihood ratio by which a word must be tied to toxic documents to be learnt at all.
 # Chance alone brings one word of ten thousand there.
 _LEAST_TIE = 15.0
@@ -149,11 +147,12 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model of `labels.toxic`, from at most TRAINING_ROWS documents."""
-    start = F.floor(F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - TRAINING_CHARS + 1, F.lit(1)))) + 1
-    text = F.coalesce(F.substring("text", start.cast("int"), F.lit(TRAINING_CHARS)), F.lit(""))
-    sample = training_sample(docs, labels, "toxic", TRAINING_ROWS).select(text.alias("text"), "label").collect()
-    rows = sorted((r.text, r.label) for r in sample)
+    """The model of `labels.toxic`, from at most TRAINING_ROWS documents.
+
+    Their texts are taken whole, as the insult can be anywhere, and must fit into the memory of
+    Spark's driver together."""
+    sample = training_sample(docs, labels, "toxic", TRAINING_ROWS).select("text", "label").collect()
+    rows = sorted((r.text or "", r.label) for r in sample)
     return fit([t for t, _ in rows], [y for _, y in rows])
 
 

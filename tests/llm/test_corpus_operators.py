@@ -221,6 +221,13 @@ def test_length_alone_is_not_toxic():
     assert scores[0] == scores[2] < 0.001 and scores[1] > 0.99
 
 
+def test_toxicity_learns_from_whole_texts(spark):
+    """The only insult of each toxic text comes after 200,000 harmless characters."""
+    rows = [(i, (prose(i) + " ") * 500 + f"You dolt {prose(i + 1000, 6)}" if i % 10 == 0 else prose(i), int(i % 10 == 0)) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    assert "dolt" in toxicity.train(table, table).words
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
