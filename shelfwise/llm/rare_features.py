@@ -1,9 +1,10 @@
 """Document fingerprints from improbable features, compared by bit overlap.
 
-A feature is a window of 64 bytes.  Its Shannon entropy says how its bytes are spread, and
+A feature is a window of 8 bytes, short enough for a short text to keep some of them when it
+is edited.  Its Shannon entropy says how its bytes are spread, and
 the entropies that few windows of the corpus have mark the windows that tell documents apart.
-Of every 64 neighbouring windows the rarest gets a vote, and windows with enough votes enter
-the fingerprint: a chain of Bloom filters, each closed when it holds its share of features.
+Of every 8 neighbouring windows the rarest gets a vote, and windows with enough votes (in a
+short text all windows) enter the fingerprint: a chain of Bloom filters, each closed when it holds its share of features.
 Two fingerprints are as alike as the set bits their filters share, beyond what chance gives.
 """
 
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.staging import bound_batches
 
-WINDOW = 64
-# Entropies lie in 0 to 6 bits; rarity is ranked over so many equal steps of them.
+WINDOW = 8
+# Entropies lie in 0 to log2(WINDOW) bits; rarity is ranked over so many equal steps of them.
 LEVELS = 1000
-VOTES = 16
+VOTES = 2
+# A text with no more windows than this keeps them all.
+FEW_WINDOWS = 32
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
@@ -31,12 +34,13 @@ HASHES = 5
 _UNIT = 1 << 20
 _COUNT_TERM = np.array([0] + [round(c * np.log2(c) * _UNIT) for c in range(1, WINDOW + 1)], np.int64)
 _TERM_STEP = np.diff(_COUNT_TERM)
+_MOST = int(_COUNT_TERM[WINDOW])
 # Bytes worked on at once, small enough for the processor's cache.
 _BLOCK = 1 << 17
 
 
 def _repeats(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each byte occurs among the 63 after it, and among the 63 before it."""
+    """How often each byte occurs among the WINDOW - 1 after it, and among those before it."""
     n = len(data)
     ahead, behind = np.zeros(n, np.uint8), np.zeros(n, np.uint8)
     for low in range(0, n, _BLOCK):
@@ -69,9 +73,9 @@ def window_levels(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             continue
         first = int(_COUNT_TERM[np.bincount(own[:WINDOW])].sum())
         steps = _TERM_STEP[behind[start + WINDOW : end]] - _TERM_STEP[ahead[start : end - WINDOW]]
-        # entropy = log2(64) - terms / 64, of at most 6 bits
-        spread = 6 * WINDOW * _UNIT - first - np.concatenate([[0], np.cumsum(steps)])
-        yield own, np.minimum(spread * LEVELS // (6 * WINDOW * _UNIT), LEVELS - 1)
+        # entropy = log2(WINDOW) - terms / WINDOW
+        spread = _MOST - first - np.concatenate([[0], np.cumsum(steps)])
+        yield own, np.minimum(spread * LEVELS // _MOST, LEVELS - 1)
 
 
 def _least_places(ranks: np.ndarray) -> np.ndarray:
@@ -87,6 +91,8 @@ def _least_places(ranks: np.ndarray) -> np.ndarray:
 
 def feature_places(levels: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Places of the selected windows; `rarity` ranks the entropy levels, the rarest lowest."""
+    if len(levels) <= FEW_WINDOWS:
+        return np.arange(len(levels))
     votes = np.bincount(_least_places(rarity[levels]))
     chosen = np.flatnonzero(votes >= VOTES)
     return chosen if len(chosen) else votes.argmax(keepdims=True)

@@ -188,15 +188,29 @@ def test_fingerprints(spark, docs):
     assert near > 0.8 and same == nothing == 1 and other < 0.6 and half == 0
 
 
+def test_short_texts_resemble_their_half_edited_copies():
+    rarity = np.arange(rare_features.LEVELS)
+
+    def digest(text):
+        return rare_features.digest(*next(rare_features.window_levels(pa.array([text]))), rarity)
+
+    for n in (20, 40, 70, 100, 127, 200):
+        for seed in range(20):
+            text, other = prose(seed)[:n], "0123456789 QXZ#" * 20
+            edited = text[: n - n // 2] + other[: n // 2]
+            assert rare_features.likeness(digest(text), digest(edited)) > 0.1 > rare_features.likeness(digest(text), digest(other))
+
+
 def test_window_levels_equal_plain_entropy():
     import pyarrow as pa
 
     text = prose(3, 120)
     (data, levels), _ = rare_features.window_levels(pa.array([text, "short"]))
+    width = rare_features.WINDOW
     for i in (0, 1, 100, len(levels) - 1):
-        share = np.bincount(data[i : i + 64]) / 64
+        share = np.bincount(data[i : i + width]) / width
         entropy = -sum(p * np.log2(p) for p in share if p)
-        assert abs(levels[i] - entropy / 6 * 1000) <= 1.01
+        assert abs(levels[i] - entropy / np.log2(width) * 1000) <= 1.01
 
 
 def test_toxicity_finds_sentences():
