@@ -25,7 +25,9 @@ HALF = 128
 # Bounds of training: documents, and chunks of each.
 TRAINING_ROWS = 3000
 TRAINING_CHUNKS = 4
-_EPOCHS = 6
+# Training takes as many steps whatever the number of documents, so scores do not jump when a
+# table grows.
+_STEPS = 600
 _BATCH = 32
 # Bytes that the filters are applied to at once.
 _BLOCK = 1 << 15
@@ -86,36 +88,34 @@ def fit(chunks: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int = 0
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     order = np.argsort(owner, kind="stable")
     spans = np.split(order, np.cumsum(np.bincount(owner, minlength=len(labels)))[:-1])
-    filters, step = np.arange(FILTERS), 0
-    for _ in range(_EPOCHS if len(labels) >= 1000 else 4 * _EPOCHS):
-        shuffled = random.permutation(len(labels))
-        for low in range(0, len(shuffled), _BATCH):
-            batch = shuffled[low : low + _BATCH]
-            rows = np.concatenate([spans[d] for d in batch])
-            doc = np.repeat(np.arange(len(batch)), [len(spans[d]) for d in batch])
-            data = chunks[rows]
-            table, bias, weights, offset = params
-            response = table[0][data[:, : 2 * HALF]]
-            for k in range(1, WIDTH):
-                response += table[k][data[:, k : k + 2 * HALF]]
-            place = response.argmax(axis=1)
-            pooled = np.take_along_axis(response, place[:, None], axis=1)[:, 0] + bias
-            active = np.maximum(pooled, 0)
-            share = 1 / np.bincount(doc, minlength=len(batch))
-            odds = np.bincount(doc, active @ weights, len(batch)) * share + offset[0]
-            error = (1 / (1 + np.exp(-odds)) - labels[batch]) / len(batch)
-            back = ((error * share)[doc][:, None] * weights * (pooled > 0)).astype(np.float32)
-            slopes = [np.zeros_like(p) for p in params]
-            for k in range(WIDTH):
-                seen = np.take_along_axis(data, place + k, axis=1)
-                np.add.at(slopes[0][k], (seen, filters[None, :]), back)
-            slopes[1], slopes[2], slopes[3] = back.sum(axis=0), ((error * share)[doc] @ active).astype(np.float32), np.array([error.sum()], np.float32)
-            step += 1
-            for i, (slope, (mean, square)) in enumerate(zip(slopes, moments)):
-                mean += 0.1 * (slope - mean)
-                square += 0.001 * (slope**2 - square)
-                scaled = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-                params[i] = params[i] - np.float32(0.01) * scaled
+    filters = np.arange(FILTERS)
+    passes = -(-_STEPS * _BATCH // len(labels))
+    shuffled = np.concatenate([random.permutation(len(labels)) for _ in range(passes)])
+    for step, batch in enumerate(shuffled[: _STEPS * _BATCH].reshape(_STEPS, _BATCH), 1):
+        rows = np.concatenate([spans[d] for d in batch])
+        doc = np.repeat(np.arange(len(batch)), [len(spans[d]) for d in batch])
+        data = chunks[rows]
+        table, bias, weights, offset = params
+        response = table[0][data[:, : 2 * HALF]]
+        for k in range(1, WIDTH):
+            response += table[k][data[:, k : k + 2 * HALF]]
+        place = response.argmax(axis=1)
+        pooled = np.take_along_axis(response, place[:, None], axis=1)[:, 0] + bias
+        active = np.maximum(pooled, 0)
+        share = 1 / np.bincount(doc, minlength=len(batch))
+        odds = np.bincount(doc, active @ weights, len(batch)) * share + offset[0]
+        error = (1 / (1 + np.exp(-odds)) - labels[batch]) / len(batch)
+        back = ((error * share)[doc][:, None] * weights * (pooled > 0)).astype(np.float32)
+        slopes = [np.zeros_like(p) for p in params]
+        for k in range(WIDTH):
+            seen = np.take_along_axis(data, place + k, axis=1)
+            np.add.at(slopes[0][k], (seen, filters[None, :]), back)
+        slopes[1], slopes[2], slopes[3] = back.sum(axis=0), ((error * share)[doc] @ active).astype(np.float32), np.array([error.sum()], np.float32)
+        for i, (slope, (mean, square)) in enumerate(zip(slopes, moments)):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope**2 - square)
+            scaled = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            params[i] = params[i] - np.float32(0.01) * scaled
     return QualityModel(params[0], params[1], params[2], float(params[3][0]))
 
 

@@ -242,6 +242,21 @@ def test_toxicity_learns_from_whole_texts(spark):
     assert "dolt" in toxicity.train(table, table).words
 
 
+def test_quality_is_as_sure_of_999_documents_as_of_1000():
+    """Random letters, in good texts with a mark, and a fifth of the labels wrong."""
+
+    def sureness(n):
+        random = np.random.default_rng(3)
+        labels = random.integers(0, 2, n)
+        chunks = random.integers(97, 123, (n, 2 * quality.HALF + quality.WIDTH - 1)).astype(np.uint8)
+        chunks[labels == 1, 50:53] = [65, 66, 67]
+        given = np.where(random.random(n) < 0.2, 1 - labels, labels).astype(np.float32)
+        p = quality.fit(chunks, np.arange(n), given).probabilities([bytes(c) for c in chunks[:300]])
+        return np.abs(np.log(p / (1 - p))).mean()
+
+    assert 0.7 < sureness(999) / sureness(1000) < 1.4
+
+
 def test_classifiers_on_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
