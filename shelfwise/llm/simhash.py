@@ -82,19 +82,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_column: str = "d
     """One row per row of `docs`: `id_column`, `fingerprint` (bigint) and `component`, the
     smallest id that can be reached over links of at most two differing bits.
 
-    Null and empty texts have fingerprint 0 and are linked like any other.  Rows repeated in
+    Null and empty texts have fingerprint 0 and are linked like any other, and so are rows
+    without an id; `component` is null where no row of it has one.  Rows repeated in
     `docs` are repeated here; an empty table gives an empty one; other columns are ignored."""
     bound_batches(docs.sparkSession)
     own = staged(
         docs.select(F.col(id_column).alias("node"), simhash(F.col(text_column), shingle_words).alias("fingerprint")),
         "fingerprints",
     )
-    # Equal fingerprints are one node, named by its smallest document.
-    distinct = staged(own.groupBy("fingerprint").agg(F.min("node").alias("node")), "distinct-fingerprints")
-    linked = connected_components(fingerprint_links(distinct))
-    classes = distinct.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component")
+    # Equal fingerprints are one node, named by the fingerprint: rows without an id link others, too.
+    distinct = staged(own.groupBy("fingerprint").agg(F.min("node").alias("least")), "distinct-fingerprints")
+    linked = connected_components(fingerprint_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint")))
+    grouped = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
     )
+    grouped = staged(grouped, "fingerprint-groups")
+    least = staged(grouped.groupBy("group").agg(F.min("least").alias("component")), "group-ids")
+    classes = grouped.join(least, "group").select("fingerprint", "component")
     # Read from files, both sides of the last join are shuffled for it alone, so adaptive
     # execution can split the partition of a fingerprint that very many copies share.
     classes = staged(classes, "fingerprint-classes")

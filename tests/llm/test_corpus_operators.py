@@ -62,6 +62,13 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert simhash.near_duplicates(empty(spark)).count() == 0
 
 
+def test_rows_without_id_link_others(spark, monkeypatch):
+    """The texts are the fingerprints; only the one without an id is near both others."""
+    monkeypatch.setattr(simhash, "simhash", lambda text, words: text.cast("bigint"))
+    rows = spark.createDataFrame([(7, "0"), (None, "3"), (5, "15"), (None, "4080")], "doc_id bigint, text string")
+    assert {r.fingerprint: r.component for r in simhash.near_duplicates(rows).collect()} == {0: 5, 3: 5, 15: 5, 4080: None}
+
+
 def test_links_join_all_fingerprints_two_bits_apart(spark):
     r = random.Random(5)
     base = r.getrandbits(64)
