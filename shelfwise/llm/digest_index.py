@@ -3,17 +3,22 @@
 The index is a table bucketed and sorted by digest, one row for each text ever kept.  New
 documents are first reduced to one row per digest, whatever the number of copies, then
 matched with the index in a sort-merge join that only moves the new side, and what the index
-lacks is appended.  Only built-in SQL functions run, and document texts are never shuffled.
+lacks is appended.  Only built-in SQL functions run.
+
+What a batch appends carries the batch's name.  A batch that is given again, because a step
+after it failed, finds its own entries as new and adds none twice.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.staging import staged
 
-_INDEX_SCHEMA = "digest binary, keep_id bigint"
+_INDEX_SCHEMA = "digest binary, keep_id bigint, batch string"
 
 
 def normalized(text: Column) -> Column:
@@ -36,9 +41,10 @@ class DigestIndex:
         by_bucket = rows.repartition(self.buckets, "digest")
         by_bucket.write.mode(mode).bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.table)
 
-    def add(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    def add(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", batch: str | None = None) -> DataFrame:
         """Enter `docs` and return one row per row of it: `id_column`, `n_chars`, `digest`,
-        `keep_id`, `group_size` (its copies in `docs`) and `kept`.
+        `keep_id`, `group_size` (its copies in `docs`) and `kept`.  Give the same `batch` when
+        the same documents are entered again after a failure; without it, each call is its own.
 
         Texts are equal when they are identical without ASCII white space.  A text known from
         an earlier call keeps its earlier document, so none of `docs` is kept for it; else the
@@ -59,13 +65,17 @@ class DigestIndex:
         groups = staged(
             own.groupBy("digest").agg(F.min(best)["id"].alias("best_id"), F.count("*").alias("group_size")), "digest-groups"
         )
-        known = self.spark.table(self.table)
+        batch = batch or uuid.uuid4().hex
+        index = self.spark.table(self.table)
+        known = index.filter(F.col("batch") != batch).drop("batch")
         fresh = groups.join(known.hint("merge"), "digest", "left_anti")
         fresh = staged(fresh.select("digest", F.col("best_id").alias("keep_id")), "new-digests")
         earlier = groups.join(known.hint("merge"), "digest").select("digest", "keep_id", "group_size", F.lit(False).alias("_new"))
         now = groups.join(fresh, "digest").select("digest", "keep_id", "group_size", F.lit(True).alias("_new"))
         verdicts = staged(earlier.unionByName(now), "digest-verdicts")
-        self._write(fresh, "append")
+        entered = index.filter(F.col("batch") == batch)
+        if entered.isEmpty():
+            self._write(fresh.withColumn("batch", F.lit(batch)), "append")
         kept = F.col("_new") & F.col("id").eqNullSafe(F.col("keep_id"))
         # Both sides come from files: adaptive execution can split the partition of a digest
         # that a large part of all documents shares.
@@ -73,13 +83,13 @@ class DigestIndex:
             F.col("id").alias(id_column), "n_chars", "digest", "keep_id", "group_size", kept.alias("kept")
         )
 
-    def new_documents(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """Enter `docs` and return the rows that stay, with the columns of `docs`.
+    def new_documents(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", batch: str | None = None) -> DataFrame:
+        """Enter `docs` and return the rows that stay, with the columns of `docs`; `batch` as for `add`.
 
         Of rows that repeat both id and text, one stays."""
         text = F.coalesce(F.col(text_column), F.lit(""))
         digest, n_chars = F.unhex(F.sha2(normalized(text), 256)), F.length(text).cast("bigint")
         rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"), F.xxhash64(id_column, n_chars).alias("key"))
-        keep = self.add(docs, id_column, text_column).filter("kept")
+        keep = self.add(docs, id_column, text_column, batch).filter("kept")
         keep = keep.select("digest", F.xxhash64(id_column, "n_chars").alias("key")).distinct()
         return rows.join(keep, ["digest", "key"]).dropDuplicates(["digest", "key"]).select("row.*")

@@ -67,7 +67,7 @@ class PieceModel:
         for piece in self.ids:
             self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
-        self.apart = lru_cache(1 << 18)(self._apart)
+        self.apart = lru_cache(1 << 17)(self._apart)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two neighbours alone ends in just these two."""
@@ -149,18 +149,27 @@ def _codec(serialized: bytes) -> tuple[PieceModel, PieceEncoder]:
     return model, PieceEncoder(model.encode_words)
 
 
+def _encoded(model: PieceModel, encoder: PieceEncoder, texts: pa.Array) -> pa.ListArray:
+    spaced = [model.processor.normalize(t or "").replace(SPACE, " ") for t in texts.to_pylist()]
+    ids, counts = encoder(pa.array(spaced, pa.string()))
+    ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
-    """Piece ids (array of int) of a text column; null and empty texts have none."""
+    """`pieces` (array of int) of a text column, and whether decoding them gives the text again
+    (`restored`), as a struct; null and empty texts have no pieces.
+
+    One function does both, so that a task needs one Python worker with one model."""
     serialized = Path(model_file).read_bytes()
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<pieces: array<int>, restored: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, encoder = _codec(serialized)
         for texts in batches:
-            spaced = [model.processor.normalize(t or "").replace(SPACE, " ") for t in texts.to_pylist()]
-            ids, counts = encoder(pa.array(spaced, pa.string()))
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))
+            pieces = _encoded(model, encoder, texts)
+            restored = [text == (given or "") for text, given in zip(model.decode(pieces), texts.to_pylist())]
+            yield pa.StructArray.from_arrays([pieces, pa.array(restored, pa.bool_())], ["pieces", "restored"])
 
     return encode(text)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import numpy as np
@@ -12,6 +13,8 @@ _SPACES = np.zeros(256, bool)
 _SPACES[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
 _SPACE_LEADS = np.zeros(256, bool)
 _SPACE_LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+# What a dictionary needs for one entry besides key and value.
+_ENTRY_BYTES = 100
 
 
 def cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -69,20 +72,25 @@ def ids_of_texts(
 class PieceEncoder:
     """Encodes texts piece by piece and remembers pieces between batches.
 
-    `encode` turns a list of pieces into lists of ids.  Memory is bounded: a full memory starts
-    anew, which costs time only."""
+    `encode` turns a list of pieces into lists of ids.  The memory holds about `remembered` bytes:
+    when it is full it starts anew, which costs time only."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 300_000):
-        self.encode, self.remembered, self.known = encode, remembered, {}
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 64 << 20):
+        self.encode, self.remembered = encode, remembered
+        self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts in order, and the number of ids of each text."""
         pieces, counts = cut(texts)
         distinct = pieces.dictionary.to_pylist()
-        if len(self.known) > self.remembered:
+        if self.size > self.remembered:
             self.known.clear()
+            self.size = 0
         new = [p for p in distinct if p not in self.known]
-        self.known.update((p, np.array(ids, np.uint32).tobytes()) for p, ids in zip(new, self.encode(new)))
+        for piece, ids in zip(new, self.encode(new)):
+            self.known[piece] = packed = np.array(ids, np.uint32).tobytes()
+            self.size += sys.getsizeof(piece) + sys.getsizeof(packed) + _ENTRY_BYTES
         found = [self.known[p] for p in distinct]
         ids = np.frombuffer(b"".join(found), np.uint32)
         lengths = np.array([len(f) // 4 for f in found], np.int64)

@@ -22,15 +22,24 @@ FILTERS = 16
 WIDTH = 5
 # A chunk is two halves; each half is also the second one of the chunk before.
 HALF = 128
-# Bounds of training: documents, and chunks of each.
+# Labelled documents that training reads, each as a whole.
 TRAINING_ROWS = 3000
-TRAINING_CHUNKS = 4
 # Training takes as many steps whatever the number of documents, so scores do not jump when a
 # table grows.
 _STEPS = 600
 _BATCH = 32
 # Bytes that the filters are applied to at once.
 _BLOCK = 1 << 15
+_CHUNKS_AT_ONCE = 32
+
+
+def _in_halves(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in a row, and how many half chunks each takes.
+
+    Every text starts with so many zeros that no filter of the text before reaches beyond them."""
+    halves = [-(-(len(t) + WIDTH - 1) // HALF) for t in texts]
+    joined = b"".join((bytes(WIDTH - 1) + t).ljust(n * HALF, b"\0") for t, n in zip(texts, halves)) + bytes(WIDTH - 1)
+    return np.frombuffer(joined, np.uint8), np.array(halves, np.int64)
 
 
 @dataclass(frozen=True)
@@ -57,22 +66,34 @@ class QualityModel:
         return out
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """Probability of each text; all its bytes are read, and zeros fill its last half chunk."""
-        halves = [max(1, -(-len(t) // HALF)) for t in texts]
-        joined = b"".join(t.ljust(n * HALF, b"\0") for t, n in zip(texts, halves)) + bytes(WIDTH - 1)
-        best = self.half_responses(np.frombuffer(joined, np.uint8))
+        """Probability of each text; all its bytes are read, and zeros follow its end."""
+        joined, halves = _in_halves(texts)
+        best = self.half_responses(joined)
         text = np.repeat(np.arange(len(texts)), halves)
         # The last half of a text has no successor and makes a chunk only when it is alone.
         ends = np.cumsum(halves) - 1
         chunks = best.copy()
         chunks[:-1] = np.where((text[1:] == text[:-1])[:, None], np.maximum(best[1:], best[:-1]), best[:-1])
         counts = np.ones(len(text), bool)
-        counts[ends[np.array(halves) > 1]] = False
+        counts[ends[halves > 1]] = False
         odds = np.maximum(chunks + self.bias, 0) @ self.weights
         total = np.bincount(text, odds * counts, len(texts)) / np.bincount(text, counts, len(texts))
         return 1 / (1 + np.exp(-(total + self.offset)))
 
 
+def _strongest(chunks: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and size of every filter's strongest response in each chunk."""
+    places, sizes = [], []
+    for low in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        data = chunks[low : low + _CHUNKS_AT_ONCE]
+        response = table[0].take(data[:, : 2 * HALF], axis=0)
+        for k in range(1, WIDTH):
+            response += table[k].take(data[:, k : k + 2 * HALF], axis=0)
+        places.append(response.argmax(axis=1))
+        sizes.append(response.max(axis=1))
+    return np.concatenate(places), np.concatenate(sizes)
+
+
 def fit(chunks: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int = 0) -> QualityModel:
     """Train on chunks (rows of 2 * HALF + WIDTH - 1 bytes) of documents `owner` with 0/1 labels.
 
@@ -96,11 +117,8 @@ def fit(chunks: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int = 0
         doc = np.repeat(np.arange(len(batch)), [len(spans[d]) for d in batch])
         data = chunks[rows]
         table, bias, weights, offset = params
-        response = table[0][data[:, : 2 * HALF]]
-        for k in range(1, WIDTH):
-            response += table[k][data[:, k : k + 2 * HALF]]
-        place = response.argmax(axis=1)
-        pooled = np.take_along_axis(response, place[:, None], axis=1)[:, 0] + bias
+        place, pooled = _strongest(data, table)
+        pooled += bias
         active = np.maximum(pooled, 0)
         share = 1 / np.bincount(doc, minlength=len(batch))
         odds = np.bincount(doc, active @ weights, len(batch)) * share + offset[0]
@@ -119,30 +137,27 @@ def fit(chunks: np.ndarray, owner: np.ndarray, labels: np.ndarray, seed: int = 0
     return QualityModel(params[0], params[1], params[2], float(params[3][0]))
 
 
-def _cut_chunks(text: str | None, seed: int) -> list[bytes]:
-    """Up to TRAINING_CHUNKS chunks at random places of a text."""
-    data, length = (text or "").encode(), 2 * HALF + WIDTH - 1
-    starts = range(0, max(1, len(data) - HALF), HALF)
-    chosen = np.random.default_rng(seed).permutation(len(starts))[:TRAINING_CHUNKS]
-    return [data[starts[i] : starts[i] + length].ljust(length, b"\0") for i in sorted(chosen.tolist())]
+def cut_chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All overlapping chunks of the texts, as `fit` takes them, and the text of each."""
+    length = 2 * HALF + WIDTH - 1
+    joined, halves = _in_halves([t.ljust(HALF + 1, b"\0") for t in texts])
+    windows = np.lib.stride_tricks.sliding_window_view(joined, length)[::HALF]
+    owner = np.repeat(np.arange(len(texts)), halves)
+    # The last half of a text is the second one of its last chunk.
+    whole = owner[:-1] == owner[1:]
+    return windows[whole[: len(windows)]], owner[:-1][whole]
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """The model of `labels.quality`, from at most TRAINING_CHUNKS chunks of at most
-    TRAINING_ROWS documents.  Without any labelled document every text has probability 0.5."""
-
-    @F.arrow_udf("array<binary>")
-    def cut(texts: pa.Array, ids: pa.Array) -> pa.Array:
-        return pa.array([_cut_chunks(t, i) for t, i in zip(texts.to_pylist(), ids.to_pylist())], pa.list_(pa.binary()))
+    """The model of `labels.quality`, from the whole texts of at most TRAINING_ROWS documents.
 
-    sample = training_sample(docs, labels, "quality", TRAINING_ROWS)
-    rows = sample.select("doc_id", "label", cut("text", F.abs(F.hash("doc_id"))).alias("chunks")).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.label))
+    Without any labelled document every text has probability 0.5."""
+    rows = training_sample(docs, labels, "quality", TRAINING_ROWS).collect()
+    rows.sort(key=lambda r: (r.doc_id, r.label, r.text or ""))
     if not rows:
         nothing = np.zeros(FILTERS, np.float32)
         return QualityModel(np.zeros((WIDTH, 256, FILTERS), np.float32), nothing, nothing, 0.0)
-    chunks = np.array([np.frombuffer(c, np.uint8) for r in rows for c in r.chunks])
-    owner = np.repeat(np.arange(len(rows)), [len(r.chunks) for r in rows])
+    chunks, owner = cut_chunks([(r.text or "").encode() for r in rows])
     return fit(chunks, owner, np.array([r.label for r in rows], np.float32))
 
 

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import mixing, piece_codec, quality, simhash, token_store, toxicity
+from shelfwise.llm import divergence, mixing, piece_codec, quality, simhash, token_store, toxicity
 from shelfwise.llm.digest_index import DigestIndex
 from shelfwise.llm.labelled import held_out
 from shelfwise.llm.staging import bound_batches
@@ -79,8 +79,7 @@ def encoded_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     bound_batches(docs.sparkSession)
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
     encoded = docs.withColumn("pieces", piece_codec.encode_pieces(F.col("text"), model))
-    restored = piece_codec.decode_pieces(F.col("pieces"), model) == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_pieces": F.size("pieces"), "restored": restored})
+    return encoded.withColumns({"restored": F.col("pieces.restored"), "pieces": F.col("pieces.pieces"), "n_pieces": F.size("pieces.pieces")})
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +96,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.train(docs, read_table(spark, tables_dir, "labels"))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return divergence.audit_sources(documents(spark, tables_dir))

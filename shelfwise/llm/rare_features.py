@@ -1,17 +1,21 @@
 """Document fingerprints from improbable features, compared by bit overlap.
 
-A feature is a window of 8 bytes, short enough for a short text to keep some of them when it
-is edited.  Its Shannon entropy says how its bytes are spread, and
-the entropies that few windows of the corpus have mark the windows that tell documents apart.
-Of every 8 neighbouring windows the rarest gets a vote, and windows with enough votes (in a
-short text all windows) enter the fingerprint: a chain of Bloom filters, each closed when it holds its share of features.
-Two fingerprints are as alike as the set bits their filters share, beyond what chance gives.
+A feature is a window of 16 bytes.  Its Shannon entropy says how its bytes are spread, and the
+entropies that few windows of the corpus have mark the windows that tell documents apart.  Of
+every 16 neighbouring windows the rarest enters the fingerprint: a chain of Bloom filters, each
+closed when it holds its share of features.  Windows reach up to 12 bytes before the start of a
+text, where zeros stand, so that short texts have features too and keep some when they are edited.
+
+A feature sets 5 of the 16 bits of one word of a filter.  Two fingerprints are as alike as the
+set bits that their filters share, counted in words that share a whole feature: single bits meet
+by chance.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +24,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.staging import bound_batches
 
-WINDOW = 8
+WINDOW = 16
+# Zeros before a text; a text shorter than this fills one window with more of them.
+LEAD = 12
 # Entropies lie in 0 to log2(WINDOW) bits; rarity is ranked over so many equal steps of them.
 LEVELS = 1000
-VOTES = 2
-# A text with no more windows than this keeps them all.
-FEW_WINDOWS = 32
-FILTER_BITS = 2048
+FILTER_WORDS = 256
 FILTER_FEATURES = 160
-HASHES = 5
+FEATURE_BITS = 5
 
 # Fixed-point c * log2(c) for a byte that a window holds c times.
 _UNIT = 1 << 20
@@ -59,16 +62,17 @@ def window_levels(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     Moving a window by one byte changes the counts of two byte values only, so all entropies
     follow from how often each byte repeats nearby.  That is counted for all texts in one go:
-    no window of a text needs a count that reaches beyond it.  Texts shorter than a window have
-    no levels."""
+    no window of a text needs a count that reaches beyond it.  The bytes of a text include the
+    zeros before it; an empty text has none and no levels."""
     encoded = [(t or "").encode() for t in texts.to_pylist()]
+    encoded = [t and t.rjust(max(WINDOW, len(t) + LEAD), b"\0") for t in encoded]
     data = np.frombuffer(b"".join(encoded), np.uint8)
     ahead, behind = _repeats(data)
     end = 0
     for text in encoded:
         start, end = end, end + len(text)
         own = data[start:end]
-        if len(own) < WINDOW:
+        if not text:
             yield own, np.zeros(0, np.int64)
             continue
         first = int(_COUNT_TERM[np.bincount(own[:WINDOW])].sum())
@@ -91,54 +95,50 @@ def _least_places(ranks: np.ndarray) -> np.ndarray:
 
 def feature_places(levels: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Places of the selected windows; `rarity` ranks the entropy levels, the rarest lowest."""
-    if len(levels) <= FEW_WINDOWS:
-        return np.arange(len(levels))
-    votes = np.bincount(_least_places(rarity[levels]))
-    chosen = np.flatnonzero(votes >= VOTES)
-    return chosen if len(chosen) else votes.argmax(keepdims=True)
+    return np.unique(_least_places(rarity[levels]))
 
 
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WINDOW + 1)], np.uint64)
+# All ways to set FEATURE_BITS bits of a word.
+_MASKS = np.array([sum(1 << b for b in bits) for bits in combinations(range(16), FEATURE_BITS)], np.uint16)
 
 
-def _feature_bits(windows: np.ndarray) -> np.ndarray:
-    """The filter bits (features x HASHES) of windows given as rows of bytes."""
+def _feature_bits(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a filter and its bits for windows given as rows of bytes."""
     with np.errstate(over="ignore"):
-        h = ((windows.astype(np.uint64) + np.uint64(1)) * _POWERS[: windows.shape[1]]).sum(axis=1, dtype=np.uint64)
+        h = ((windows.astype(np.uint64) + np.uint64(1)) * _POWERS).sum(axis=1, dtype=np.uint64)
         h = (h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
         h ^= h >> np.uint64(29)
-    shifts = np.arange(HASHES, dtype=np.uint64) * np.uint64(11)
-    return ((h[:, None] >> shifts) % np.uint64(FILTER_BITS)).astype(np.int64)
+    return (h % np.uint64(FILTER_WORDS)).astype(np.int64), _MASKS[(h >> np.uint64(16)) % np.uint64(len(_MASKS))]
 
 
 def digest(data: np.ndarray, levels: np.ndarray, rarity: np.ndarray) -> bytes:
-    """The chained filters of a text, FILTER_BITS / 8 bytes each.
-
-    A text shorter than a window is one feature as a whole; an empty one has no filter."""
+    """The chained filters of a text, 2 * FILTER_WORDS bytes each; an empty text has none."""
     if not len(data):
         return b""
-    windows = data[None, :]
-    if len(levels):
-        windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[feature_places(levels, rarity)]
-    filters = np.zeros((-(-len(windows) // FILTER_FEATURES), FILTER_BITS), bool)
-    filters[np.repeat(np.arange(len(windows)) // FILTER_FEATURES, HASHES), _feature_bits(windows).ravel()] = True
-    return np.packbits(filters, axis=1).tobytes()
+    windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[feature_places(levels, rarity)]
+    filters = np.zeros((-(-len(windows) // FILTER_FEATURES), FILTER_WORDS), "<u2")
+    words, masks = _feature_bits(windows)
+    np.bitwise_or.at(filters, (np.arange(len(windows)) // FILTER_FEATURES, words), masks)
+    return filters.tobytes()
 
 
 def likeness(a: bytes, b: bytes) -> float:
     """How alike two digests are, 0 to 1.
 
     Every filter of the digest with fewer filters is matched with its best partner in the
-    other.  Shared bits count from what two unrelated filters of these fills would share (0) up
-    to all bits of the emptier one (1).  Digests of empty texts equal each other only."""
-    if not a or not b:
+    other: the bits they share in words that share a whole feature, as a part of the bits of the
+    emptier one.  Digests of empty texts equal each other only."""
+    if not a or not b or a == b:
         return float(a == b)
-    one, other = (np.unpackbits(np.frombuffer(x, np.uint8)).reshape(-1, FILTER_BITS).astype(np.float32) for x in sorted((a, b), key=len))
-    shared, filled, others = one @ other.T, one.sum(axis=1), other.sum(axis=1)
-    chance = filled[:, None] * others / FILTER_BITS
-    most = np.minimum(filled[:, None], others)
-    scores = np.clip((shared - chance) / np.maximum(most - chance, 1e-9), 0, 1)
-    return float(np.average(scores.max(axis=1), weights=filled))
+    one, other = (np.frombuffer(x, "<u2").reshape(-1, FILTER_WORDS) for x in sorted((a, b), key=len))
+    filled, others = (np.bitwise_count(x).sum(axis=1, dtype=np.int64) for x in (one, other))
+    best = np.empty(len(one))
+    for i, own in enumerate(one):
+        shared = np.bitwise_count(own & other)
+        bits = np.where(shared >= FEATURE_BITS, shared, 0).sum(axis=1, dtype=np.int64)
+        best[i] = (bits / np.minimum(filled[i], others)).max()
+    return float(np.average(best, weights=filled))
 
 
 def learn_rarity(docs: DataFrame, text_column: str = "text") -> list[int]:
