@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.ratio import rounded_ratio
+from shelfwise.functions.ratio import exact_difference, rounded_ratio
 from shelfwise.operators.metrics import (
     METRIC_COLUMNS,
     WEEK_GROUP,
@@ -127,11 +127,9 @@ def weekly_dynamics(history: DataFrame) -> DataFrame:
         *WEEK_GROUP,
         *METRIC_COLUMNS,
         "prev_period",
-        (F.col("stock_cost_sum") - F.col("_p_stock_cost_sum")).cast(SUM_TYPE).alias("d_stock_cost_sum"),
+        exact_difference("stock_cost_sum", "_p_stock_cost_sum").alias("d_stock_cost_sum"),
         (F.col("ob_rub") - F.col("_p_ob_rub")).cast("decimal(18,2)").alias("d_ob_rub"),
-        (F.col("stock_cost_turns_lt_2") - F.col("_p_stock_cost_turns_lt_2"))
-        .cast(SUM_TYPE)
-        .alias("d_stock_cost_turns_lt_2"),
+        exact_difference("stock_cost_turns_lt_2", "_p_stock_cost_turns_lt_2").alias("d_stock_cost_turns_lt_2"),
     )
 
 

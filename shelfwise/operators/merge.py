@@ -2,7 +2,9 @@
 
 Semantics of a sequential upsert keyed by (period, item_code): new keys are
 inserted, matched keys take every column of the new row (NULLs included) and
-keep their id, keys missing from the new rows stay untouched.
+keep their id, keys missing from the new rows stay untouched.  Where both sides
+know when a row's upload arrived, the later arrival wins, so the history doesn't
+depend on the order in which reports are loaded.
 """
 
 from __future__ import annotations
@@ -42,19 +44,23 @@ def merge_snapshots(
 ) -> DataFrame:
     """The history after upserting `new_rows` (one row per key, stored columns
     without id, plus upload_id and row_num) into `old` (stored columns).  New ids
-    start above `base_id`, by default the largest id of `old`."""
+    start above `base_id`, by default the largest id of `old`.  With `arrival` on both
+    sides it is part of the result, and rows that arrived after the new one stay."""
     base = old.agg(F.max("id")).scalar() if base_id is None else base_id
     ids = new_ids(first_upload, span, base)
+    columns = [*STORED_COLUMNS, *[c for c in ("arrival",) if c in old.columns and c in new_rows.columns]]
     n = new_rows.select(
         *KEY_COLUMNS,
         ids.alias("_new_id"),
-        *[F.col(c).alias(f"_n_{c}") for c in STORED_COLUMNS if c not in ("id", *KEY_COLUMNS)],
+        *[F.col(c).alias(f"_n_{c}") for c in columns if c not in ("id", *KEY_COLUMNS)],
         F.lit(True).alias("_in_new"),
     )
     joined = old.join(n, KEY_COLUMNS, "full_outer")
     from_new = F.coalesce(F.col("_in_new"), F.lit(False))
+    if "arrival" in columns:
+        from_new &= F.coalesce(F.col("arrival") <= F.col("_n_arrival"), F.lit(True))
     out = []
-    for c in STORED_COLUMNS:
+    for c in columns:
         if c == "id":
             out.append(F.coalesce(F.col("id"), F.col("_new_id")).alias("id"))
         elif c in KEY_COLUMNS:

@@ -7,6 +7,7 @@ rows and typed rows.  Nothing is computed until a job asks for a result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import rows as R
 from shelfwise.operators import sheets as S
+from shelfwise.session import remove_work_dir, staged
 
 UPLOAD_COLUMNS = ["upload_id", "file_name", "landing_path", "received_ts", "sender_id"]
 
 
 class ReportBatch:
-    """Uploads (report_uploads), their sheet rows (report_rows) and the contract."""
+    """Uploads (report_uploads), their sheet rows (report_rows) and the contract.
 
-    def __init__(self, uploads: DataFrame, report_rows: DataFrame, contract: S.Contract):
+    `work_folders` hold what the inputs were staged to; `discard` removes them."""
+
+    def __init__(self, uploads: DataFrame, report_rows: DataFrame, contract: S.Contract, work_folders: Sequence[str] = ()):
         self.uploads = uploads
         self.report_rows = report_rows
         self.contract = contract
+        self._folders = list(work_folders)
 
     def id_bounds(self) -> tuple[Column, Column]:
         """Scalars spacing generated ids: smallest upload id, largest row number.
@@ -76,18 +81,34 @@ class ReportBatch:
         return R.with_layout(self.report_rows, self.any_layout)
 
     @cached_property
-    def keyed(self) -> DataFrame:
-        """Data rows of admitted uploads with period, item_code and `valid`."""
-        return R.keyed_rows(self.loaded_rows)
+    def parsed(self) -> DataFrame:
+        """Data rows of admitted uploads, typed, with `valid`."""
+        return R.parsed_rows(self.loaded_rows)
 
     @cached_property
     def valid_keys(self) -> DataFrame:
-        return self.keyed.filter("valid")
+        keys = self.parsed.filter("valid")
+        return keys.select("upload_id", "row_num", "received_ts", "landing_path", "file_name", "period", "item_code")
 
     @cached_property
     def typed(self) -> DataFrame:
         """Typed rows (with payload) of admitted uploads that have a valid key."""
-        return R.typed_rows(self.loaded_rows)
+        return self.parsed.filter("valid").drop("valid", "raw_period", "raw_item_code")
+
+    def parse_once(self) -> None:
+        """Write the admission and the parsed rows to a work folder.
+
+        Winners, replies and rejected rows of a load then come from one pass over the sheets."""
+        if "parsed_folder" not in self.__dict__:
+            self.admission, folder = staged(self.admission, "admission")
+            self._folders.append(folder)
+            self.parsed, self.parsed_folder = staged(self.parsed, "parsed-rows")
+            self._folders.append(self.parsed_folder)
+
+    def discard(self) -> None:
+        """Remove the batch's work folders; it can't be used after that."""
+        while self._folders:
+            remove_work_dir(self.report_rows.sparkSession, self._folders.pop())
 
     @cached_property
     def winners(self) -> DataFrame:

@@ -20,6 +20,7 @@ from shelfwise.functions.cells import (
     clean_timestamp,
     payload_value,
 )
+from shelfwise.functions.ratio import exact_difference
 from shelfwise.functions.text import strip_ws
 from shelfwise.schema import MEASURE_COLUMNS, STORED_COLUMNS, SUM_TYPE, TEXT_COLUMNS, TOTAL_LABEL
 
@@ -78,48 +79,26 @@ def typed_columns() -> list[Column]:
     return out
 
 
-def keyed_rows(rows_with_layout: DataFrame) -> DataFrame:
-    """upload_id, row_num, arrival columns, period, item_code and `valid`."""
-    period = period_of(cell_of("period"))
-    code = item_code_of(cell_of("item_code"))
-    return rows_with_layout.select(
-        "upload_id",
-        "row_num",
-        "received_ts",
-        "landing_path",
-        "file_name",
-        period.alias("period"),
-        code.alias("item_code"),
-        key_valid(period, code).alias("valid"),
-    )
-
+def parsed_rows(rows_with_layout: DataFrame) -> DataFrame:
+    """Data rows as typed contract columns with their payload, arrival order, file name, the key
+    cells as given, and `valid`: whether the row has a usable key.  Bad non-key cells are NULL.
 
-def quarantine(rows_with_layout: DataFrame) -> DataFrame:
-    """Data rows without a valid key, with the reason and the cells as given."""
-    p = cell_of("period")
-    code = cell_of("item_code")
-    period = clean_timestamp(p["kind"], p["value"])
-    item_code = clean_text(code["kind"], code["value"])
-    dropped = rows_with_layout.filter(~key_valid(period, item_code))
-    return dropped.select(
-        "upload_id",
-        "row_num",
-        F.when(period.isNull(), "bad_period").otherwise("no_item_code").alias("reason"),
-        p["value"].alias("raw_period"),
-        code["value"].alias("raw_item_code"),
+    Everything that a load does with its rows starts from these columns; those that a job
+    doesn't use are never computed."""
+    typed = rows_with_layout.select(
+        "upload_id", "row_num", "received_ts", "landing_path", "file_name",
+        *typed_columns(),
+        row_payload().alias("payload"),
+        cell_of("period")["value"].alias("raw_period"),
+        cell_of("item_code")["value"].alias("raw_item_code"),
     )
+    return typed.withColumn("valid", key_valid(F.col("period"), F.col("item_code")))
 
 
-def typed_rows(rows_with_layout: DataFrame, with_payload: bool = True) -> DataFrame:
-    """Valid data rows as typed contract columns, with arrival order, file name and
-    (optionally) the row payload.  Bad non-key cells are NULL; the row stays."""
-    cols = [
-        "upload_id", "row_num", "received_ts", "landing_path", "file_name", *typed_columns()
-    ]
-    if with_payload:
-        cols.append(row_payload().alias("payload"))
-    typed = rows_with_layout.select(*cols)
-    return typed.filter(key_valid(F.col("period"), F.col("item_code")))
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """Parsed rows without a valid key, with the reason and the cells as given."""
+    reason = F.when(F.col("period").isNull(), "bad_period").otherwise("no_item_code")
+    return parsed.filter(~F.col("valid")).select("upload_id", "row_num", reason.alias("reason"), "raw_period", "raw_item_code")
 
 
 def last_row_wins(rows: DataFrame) -> DataFrame:
@@ -141,9 +120,9 @@ def stamp_lineage(rows: DataFrame, load_ts) -> DataFrame:
 
 def as_snapshot_rows(winners: DataFrame, load_ts) -> DataFrame:
     """Winning typed rows as stored columns (without id), plus upload_id and row_num
-    for id generation."""
-    stamped = stamp_lineage(winners, load_ts)
-    return stamped.select("upload_id", "row_num", *[c for c in STORED_COLUMNS if c != "id"])
+    for id generation and the upload's arrival."""
+    stamped = stamp_lineage(winners, load_ts).withColumn("arrival", F.struct("received_ts", "landing_path"))
+    return stamped.select("upload_id", "row_num", "arrival", *[c for c in STORED_COLUMNS if c != "id"])
 
 
 def control_totals(rows_with_layout: DataFrame) -> DataFrame:
@@ -167,5 +146,5 @@ def control_totals(rows_with_layout: DataFrame) -> DataFrame:
     out = out.select("upload_id", "row_num", "_sums", F.inline("_stated")).filter("stated is not null")
     summed = F.coalesce(F.try_element_at("_sums", F.col("column_name")), F.lit(0)).cast(SUM_TYPE)
     return out.select(
-        "upload_id", "row_num", "column_name", "stated", summed.alias("summed"), (F.col("stated") - summed).cast(SUM_TYPE).alias("difference")
+        "upload_id", "row_num", "column_name", "stated", summed.alias("summed"), exact_difference(F.col("stated"), summed).alias("difference")
     )

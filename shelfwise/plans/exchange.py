@@ -108,6 +108,5 @@ def correct_store(store: SnapshotStore, fixes: DataFrame) -> None:
     days = sorted({p.date() for r in known for p in (r["wrong_period"], r["right_period"])})
     corrected, folder = staged(C.correct_periods(store.read(days), fixes), "period-correction")
     remaining = {r[0] for r in corrected.select(F.to_date("period")).distinct().collect()}
-    store.publish(corrected)
-    store.empty_days([d for d in days if d not in remaining])
+    store.publish(corrected, emptied=[d for d in days if d not in remaining])
     remove_work_dir(store.spark, folder)

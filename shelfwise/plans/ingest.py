@@ -134,8 +134,7 @@ def valid_key_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid rows as the 29 typed contract columns."""
-    typed = R.typed_rows(report_batch(spark, tables_dir).loaded_rows, with_payload=False)
-    return typed.drop("received_ts", "landing_path", "file_name")
+    return report_batch(spark, tables_dir).typed.drop("received_ts", "landing_path", "file_name", "payload")
 
 
 def row_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,8 +176,7 @@ def upload_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data rows of admitted uploads that the load drops, with the reason."""
-    rows = report_batch(spark, tables_dir).loaded_rows
-    return R.quarantine(rows)
+    return R.quarantine(report_batch(spark, tables_dir).parsed)
 
 
 def bad_cell_report(spark: SparkSession, tables_dir: str) -> DataFrame:

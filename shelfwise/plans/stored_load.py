@@ -21,12 +21,13 @@ from shelfwise.sources.snapshot_store import SnapshotStore
 
 def load_batch(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) -> list:
     """Upsert one batch into the store and return the days that were rewritten."""
+    reports.parse_once()
     new, new_folder = staged(R.as_snapshot_rows(reports.winners, load_ts), "load-winners")
     spark = new.sparkSession
     days = [r[0] for r in new.select(F.to_date("period")).distinct().collect()]
     if days:
         base = store.read().agg(F.max("id")).scalar()
-        merged, merged_folder = staged(MG.merge_snapshots(store.read(days), new, *reports.id_bounds(), base_id=base), "load-days")
+        merged, merged_folder = staged(MG.merge_snapshots(store.read(days, with_arrival=True), new, *reports.id_bounds(), base_id=base), "load-days")
         store.publish(merged)
         remove_work_dir(spark, merged_folder)
     remove_work_dir(spark, new_folder)
@@ -35,6 +36,7 @@ def load_batch(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) ->
 
 def reload_store(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) -> None:
     """Replace the whole store by the rows of the batch."""
+    reports.parse_once()
     new = R.as_snapshot_rows(reports.winners, load_ts)
     store.write_all(new.withColumn("id", MG.new_ids(*reports.id_bounds(), F.lit(0))))
 
@@ -43,7 +45,7 @@ def write_outcome(reports: ReportBatch, folder: str) -> None:
     """`<folder>/replies`, one row per upload, and `<folder>/quarantine`, the data rows of
     loaded uploads that have no valid key."""
     reports.summary().write.mode("error").parquet(f"{folder}/replies")
-    R.quarantine(reports.loaded_rows).write.mode("error").parquet(f"{folder}/quarantine")
+    R.quarantine(reports.parsed).write.mode("error").parquet(f"{folder}/quarantine")
 
 
 def seeded_store(history: DataFrame, path: str) -> SnapshotStore:

@@ -40,7 +40,24 @@ def staged(table: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return spark.read.schema(table.schema).parquet(folder), folder
 
 
+def _located(spark: SparkSession, folder: str):
+    """A path and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def remove_work_dir(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this run got from `new_work_dir`, once its data is published."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    path, files = _located(spark, folder)
+    files.delete(path, True)
+
+
+def path_exists(spark: SparkSession, folder: str) -> bool:
+    path, files = _located(spark, folder)
+    return files.exists(path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All paths that match a glob pattern."""
+    path, files = _located(spark, pattern)
+    return [found.getPath().toString() for found in files.globStatus(path) or []]

@@ -1,25 +1,34 @@
 """The stored snapshot history as a Parquet table partitioned by period date.
 
-One folder per calendar day of `period` (period_date=yyyy-MM-dd).  A load
-rewrites only the days it touches, with dynamic partition overwrite; all other
-folders keep their files.  Parquet has no constraints, so the uniqueness of
-(period, item_code) is audited instead of enforced.  Publishing is not atomic:
-run one writer at a time; a failed publish is repaired by running it again.
+One folder per calendar day of `period` (period_date=yyyy-MM-dd), and in it one folder for each
+time the day was published.  A load writes new folders for the days it touches; then one commit
+names the folder that counts for every day, and readers switch to it.  A load that stops before
+that leaves the table as it was, and running it again completes it.  Earlier versions stay
+readable; their folders are never deleted here.  Parquet has no constraints, so the uniqueness of
+(period, item_code) is audited instead of enforced.  Run one writer at a time: the later of two is
+refused.
+
+Beside the stored columns each row keeps when its upload arrived, so that a report loaded late
+doesn't replace what came after it.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.schema import KEY_COLUMNS, STORED_COLUMNS, STORED_SCHEMA
-from shelfwise.session import remove_work_dir, staged
+from shelfwise.session import matching_paths, path_exists
+from shelfwise.sources.commits import CommitLog
 
 PARTITION_COLUMN = "period_date"
+# When the upload that wrote a row arrived; null for rows from elsewhere.
+ARRIVAL = T.StructField("arrival", T.StructType([T.StructField("received_ts", T.TimestampType()), T.StructField("landing_path", T.StringType())]))
 
 
 def evolve_schema(table: DataFrame, migration_ts: datetime | Column) -> DataFrame:
@@ -45,88 +54,79 @@ def duplicate_keys(table: DataFrame) -> DataFrame:
 
 
 class SnapshotStore:
-    """A snapshot history stored at `path`."""
+    """A snapshot history stored at `path`.  A plain Parquet table there is read as it is."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.commits = CommitLog(spark, f"{self.path}/_commits")
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
-    def read(self, days: list | None = None) -> DataFrame:
-        """The stored rows with the stored columns; with `days`, only the files of those
-        calendar days are read."""
-        schema = T.StructType(STORED_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.DateType())])
-        table = self.spark.read.schema(schema).parquet(self.path)
-        if days is not None:
-            table = table.filter(F.col(PARTITION_COLUMN).isin(days))
-        return table.drop(PARTITION_COLUMN)
+        return path_exists(self.spark, self.path)
+
+    def versions(self) -> list[int]:
+        """Numbers of all published versions, the oldest first."""
+        return self.commits.numbers()
+
+    def _folders(self, version: int | None = None) -> dict[str, str] | None:
+        """{day folder: publish folder} of a version, by default the latest; None for a plain table."""
+        numbers = self.versions()
+        return self.commits.content(numbers[-1] if version is None else version) if numbers else None
+
+    def read(self, days: list | None = None, version: int | None = None, with_arrival: bool = False) -> DataFrame:
+        """The stored rows with the stored columns (and `arrival`); with `days`, only the files
+        of those calendar days are read."""
+        schema = T.StructType([*STORED_SCHEMA.fields, ARRIVAL, T.StructField(PARTITION_COLUMN, T.DateType()), T.StructField("publish", T.StringType())])
+        folders = self._folders(version)
+        reader = self.spark.read.schema(schema)
+        if folders is None:
+            table = reader.parquet(self.path)
+            table = table if days is None else table.filter(F.to_date("period").isin(days))
+        else:
+            wanted = None if days is None else {_day_folder(d) for d in days}
+            paths = [f"{self.path}/{day}/{publish}" for day, publish in folders.items() if wanted is None or day in wanted]
+            table = reader.option("basePath", self.path).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return table.select(*STORED_COLUMNS, *[ARRIVAL.name] * with_arrival)
 
     def setup(self, migration_ts: datetime) -> DataFrame:
         """Create the table when absent; bring an existing one to the stored columns (one
         rewrite, only when its files lack some).  Returns the table."""
         if not self.exists():
             self.write_all(self.spark.createDataFrame([], STORED_SCHEMA))
-            return self.read()
-        current = self.spark.read.parquet(self.path)
-        if set(STORED_COLUMNS) - set(current.columns):
-            complete, folder = staged(evolve_schema(current, migration_ts), "evolve")
-            self.write_all(complete)
-            remove_work_dir(self.spark, folder)
+        elif self._folders() is None:
+            current = self.spark.read.parquet(self.path)
+            if set(STORED_COLUMNS) - set(current.columns):
+                self.write_all(evolve_schema(current, migration_ts))
         return self.read()
 
-    def _write(self, rows: DataFrame) -> None:
-        """Rows go to the folder of their day.  They are gathered by day first, so that a day
-        has few files; adaptive execution keeps large days split."""
-        by_day = rows.select(*STORED_COLUMNS, F.to_date("period").alias(PARTITION_COLUMN)).hint("rebalance", PARTITION_COLUMN)
-        by_day.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(self.path)
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to new folders below their days, and return these.
+
+        Rows are gathered by day first, so that a day has few files; adaptive execution keeps
+        large days split."""
+        publish = uuid.uuid4().hex
+        arrival = F.col(ARRIVAL.name) if ARRIVAL.name in rows.columns else F.lit(None).cast(ARRIVAL.dataType).alias(ARRIVAL.name)
+        by_day = rows.select(*STORED_COLUMNS, arrival, F.to_date("period").alias(PARTITION_COLUMN)).hint("rebalance", PARTITION_COLUMN)
+        by_day.withColumn("publish", F.lit(publish)).write.mode("append").partitionBy(PARTITION_COLUMN, "publish").parquet(self.path)
+        found = matching_paths(self.spark, f"{self.path}/{PARTITION_COLUMN}=*/publish={publish}")
+        return {path.split("/")[-2]: path.split("/")[-1] for path in found}
 
     def write_all(self, table: DataFrame) -> None:
         """Replace the whole table (a reload)."""
-        self._with_overwrite("static", table)
-
-    def publish(self, touched_rows: DataFrame) -> None:
-        """Overwrite exactly the day partitions present in `touched_rows`, which
-        must hold every row of those days."""
-        self._with_overwrite("dynamic", touched_rows)
-
-    def _with_overwrite(self, mode: str, rows: DataFrame) -> None:
-        """Write under an overwrite mode, set on the session of `rows`: inside foreachBatch
-        that is the stream's own session, not the one that opened the store."""
-        session = rows.sparkSession
-        previous = session.conf.get("spark.sql.sources.partitionOverwriteMode")
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
-        try:
-            self._write(rows)
-        finally:
-            session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    def empty_days(self, days: list) -> None:
-        """Overwrite the given day partitions with no rows, which removes them.
-
-        Done by Spark's static partition overwrite through a temporary external
-        table over the store; dropping that table leaves the data in place."""
-        if not days:
-            return
-        name = f"shelfwise_store_{uuid.uuid4().hex}"
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({ddl}, {PARTITION_COLUMN} DATE) USING parquet "
-            f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{self.path}'"
-        )
-        try:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            nothing = f"{name}_nothing"
-            self.spark.createDataFrame([], STORED_SCHEMA).createOrReplaceTempView(nothing)
-            cols = ", ".join(f"`{c}`" for c in STORED_COLUMNS)
-            for d in days:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = DATE'{d}') "
-                    f"SELECT {cols} FROM {nothing}"
-                )
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._switch({}, self._write(table))
+
+    def publish(self, touched_rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+        """Replace exactly the days present in `touched_rows`, which must hold every row of those
+        days, and remove the `emptied` ones, in one step."""
+        known = self._folders()
+        if known is None:
+            raise ValueError(f"{self.path} is no snapshot store yet; write_all makes it one")
+        gone = {_day_folder(d) for d in emptied}
+        self._switch({day: folder for day, folder in known.items() if day not in gone}, self._write(touched_rows))
+
+    def _switch(self, kept: dict[str, str], written: dict[str, str]) -> None:
+        self.commits.commit(max(self.versions(), default=-1) + 1, kept | written)
+
+
+def _day_folder(day: date | None) -> str:
+    return f"{PARTITION_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if day is None else day.isoformat()}"

@@ -8,7 +8,9 @@ files oldest first by modification time, which is the arrival time.
 
 Every micro-batch runs the batch load (admission, column check, cleaning,
 last-row-wins, upsert) against the table left by earlier batches.  There is no
-watermark: a week of any age is merged.  Progress lives in the checkpoint, the
+watermark: a week of any age is merged, and of two reports with the same key the
+one that arrived later counts, however the files fall into batches.  Progress
+lives in the checkpoint, the
 only other state is the store, so a restart resumes after the last committed
 batch and never loads an upload twice.  Each batch's outputs (store days,
 replies, refreshed metrics) are written idempotently, so a batch replayed after
@@ -17,6 +19,7 @@ a failure gives the same result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +51,17 @@ LANDING_SCHEMA = T.StructType(
 UPLOAD_FIELDS = [f.name for f in LANDING_SCHEMA.fields if f.name not in ("row_num", "cells")]
 
 
-def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(uploads, report_rows) of one micro-batch."""
+def decoded_uploads(batch: DataFrame, contract: Contract) -> ReportBatch:
+    """One micro-batch of landing files as a batch of reports."""
     uploads = batch.select(*UPLOAD_FIELDS).dropDuplicates(["upload_id"])
     rows = batch.filter(F.col("row_num").isNotNull()).select("upload_id", "row_num", "cells")
-    return uploads, rows
+    return ReportBatch(uploads, rows, contract)
 
 
 class ContinuousIngest:
-    """Wiring of the landing folder, the store and the batch outputs."""
+    """Wiring of the landing folder, the store and the batch outputs.
+
+    `decode` turns a micro-batch of landing files, read with `schema`, into a batch of reports."""
 
     def __init__(
         self,
@@ -67,6 +72,8 @@ class ContinuousIngest:
         replies_dir: str,
         metrics_dir: str | None = None,
         clock=lambda: datetime.now(timezone.utc),
+        schema: T.StructType = LANDING_SCHEMA,
+        decode: Callable[[DataFrame, Contract], ReportBatch] = decoded_uploads,
     ):
         self.spark = spark
         self.landing_dir = landing_dir
@@ -75,18 +82,20 @@ class ContinuousIngest:
         self.replies_dir = replies_dir
         self.metrics_dir = metrics_dir
         self.clock = clock
+        self.schema = schema
+        self.decode = decode
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        uploads, rows = split_batch(batch)
-        reports = ReportBatch(uploads, rows, self.contract)
+        reports = self.decode(batch, self.contract)
         days = load_batch(self.store, reports, self.clock())
         replies = reports.summary().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._overwrite_days(replies, self.replies_dir, "batch_id")
         if self.metrics_dir and days:
             metrics = M.group_metrics(self.store.read(days)).withColumn("period_date", F.to_date("period"))
             self._overwrite_days(metrics, self.metrics_dir, "period_date")
+        reports.discard()
 
     def _overwrite_days(self, df: DataFrame, path: str, partition: str) -> None:
         spark = df.sparkSession
@@ -100,7 +109,7 @@ class ContinuousIngest:
     def start(self, checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
         # Old files are still new uploads: this age reaches back before 1970, so none is skipped.
         reader = (
-            self.spark.readStream.schema(LANDING_SCHEMA)
+            self.spark.readStream.schema(self.schema)
             .option("recursiveFileLookup", "true")
             .option("maxFileAge", "36500d")
         )
