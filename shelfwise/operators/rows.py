@@ -125,6 +125,11 @@ def as_snapshot_rows(winners: DataFrame, load_ts) -> DataFrame:
     return stamped.select("upload_id", "row_num", "arrival", *[c for c in STORED_COLUMNS if c != "id"])
 
 
+def is_total_row() -> Column:
+    """Whether a parsed row sums up its sheet: it says so in place of an item and has no item code."""
+    return F.coalesce(F.lower(strip_ws(F.col("item"))) == TOTAL_LABEL, F.lit(False)) & F.col("item_code").isNull()
+
+
 def control_totals(rows_with_layout: DataFrame) -> DataFrame:
     """The measures of every total row beside the sums over the data rows of the same upload.
 

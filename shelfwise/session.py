@@ -61,3 +61,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """All paths that match a glob pattern."""
     path, files = _located(spark, pattern)
     return [found.getPath().toString() for found in files.globStatus(path) or []]
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one new file to any storage that Spark reaches."""
+    target, files = _located(spark, path)
+    stream = files.create(target, False)
+    stream.write(bytearray(content))
+    stream.close()
