@@ -26,6 +26,8 @@ from shelfwise.llm.arc import batched, open_archive, read_arc, split_http
 
 # Payloads shorter than this are stored each time: a revisit record would take as much space.
 LEAST_SHARED_BYTES = 1000
+# Fast compression: the usual level takes several times as long for archives a little smaller.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _BREAK = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -106,7 +108,7 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
     Each task writes one archive; a lost task's archive is written again by its successor."""
     rows = records.select(warc_record().cast("string").alias("value"))
-    rows.write.mode("error").option("lineSep", _BREAK * 2).option("compression", "gzip").text(folder)
+    rows.write.mode("error").options(lineSep=_BREAK * 2, **GZIP).text(folder)
 
 
 def warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
