@@ -67,7 +67,7 @@ class PieceModel:
         for piece in self.ids:
             self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
-        self.apart = lru_cache(1 << 17)(self._apart)
+        self.apart = lru_cache(1 << 18)(self._apart)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two neighbours alone ends in just these two."""
@@ -99,12 +99,13 @@ class PieceModel:
         """Find the last piece up to every position for a merge model."""
         apart = self.apart
         for end, (piece, length) in self.automaton.iter(text):
-            if last[end + 1] is None:
-                start = end + 1 - length
+            end += 1
+            if last[end] is None:
+                start = end - length
                 if last[start] is None:
                     _stand_alone(text, last, start)
                 if apart(last[start], piece):
-                    last[end + 1] = piece
+                    last[end] = piece
 
     def _keep_best(self, text: str, last: list[str | None]) -> None:
         """Find the last piece of the best sum of scores up to every position."""

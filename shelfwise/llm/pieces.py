@@ -72,25 +72,28 @@ def ids_of_texts(
 class PieceEncoder:
     """Encodes texts piece by piece and remembers pieces between batches.
 
-    `encode` turns a list of pieces into lists of ids.  The memory holds about `remembered` bytes:
-    when it is full it starts anew, which costs time only."""
+    `encode` turns a list of pieces into lists of ids.  The memory holds about `remembered` bytes
+    in two halves: when the newer one is full it becomes the older one, and what the older one
+    held is forgotten unless it has been used since."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 64 << 20):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 96 << 20):
         self.encode, self.remembered = encode, remembered
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts in order, and the number of ids of each text."""
         pieces, counts = cut(texts)
         distinct = pieces.dictionary.to_pylist()
-        if self.size > self.remembered:
-            self.known.clear()
-            self.size = 0
-        new = [p for p in distinct if p not in self.known]
-        for piece, ids in zip(new, self.encode(new)):
-            self.known[piece] = packed = np.array(ids, np.uint32).tobytes()
-            self.size += sys.getsizeof(piece) + sys.getsizeof(packed) + _ENTRY_BYTES
+        if self.size > self.remembered // 2:
+            self.known, self.older, self.size = {}, self.known, 0
+        unseen = [p for p in distinct if p not in self.known]
+        new = [p for p in unseen if p not in self.older]
+        encoded = {p: np.array(ids, np.uint32).tobytes() for p, ids in zip(new, self.encode(new))}
+        for piece in unseen:
+            self.known[piece] = ids = encoded[piece] if piece in encoded else self.older[piece]
+            self.size += sys.getsizeof(piece) + sys.getsizeof(ids) + _ENTRY_BYTES
         found = [self.known[p] for p in distinct]
         ids = np.frombuffer(b"".join(found), np.uint32)
         lengths = np.array([len(f) // 4 for f in found], np.int64)
