@@ -83,11 +83,17 @@ class PieceModel:
                 scores[i] = score_of(parts[i] + parts[i + 1], -np.inf)
         return parts == ([left, right] if left else [right])
 
-    def segment(self, text: str) -> list[str]:
-        """The pieces of a normalized text; characters that no piece covers stand alone."""
-        last: list[str | None] = [""] + [None] * len(text)
-        relax = self._keep_apart if self.by_merges else self._keep_best
-        relax(text, last)
+    def segment(self, text: str, last: list[str | None] | None = None) -> list[str]:
+        """The pieces of a normalized text; characters that no piece covers stand alone.
+
+        `last` may hold what is known of the text's beginning: the last piece up to each position."""
+        last = last or [""]
+        settled = len(last)
+        last += [None] * (len(text) + 1 - settled)
+        if self.by_merges:
+            self._keep_apart(text, last, settled)
+        else:
+            self._keep_best(text, last)
         _stand_alone(text, last, len(text))
         out, at = [], len(text)
         while at:
@@ -95,12 +101,12 @@ class PieceModel:
             at -= len(last[at])
         return out[::-1]
 
-    def _keep_apart(self, text: str, last: list[str | None]) -> None:
-        """Find the last piece up to every position for a merge model."""
+    def _keep_apart(self, text: str, last: list[str | None], settled: int) -> None:
+        """Find the last piece up to every position from `settled` on for a merge model."""
         apart = self.apart
         for end, (piece, length) in self.automaton.iter(text):
             end += 1
-            if last[end] is None:
+            if end >= settled and last[end] is None:
                 start = end - length
                 if last[start] is None:
                     _stand_alone(text, last, start)
@@ -117,20 +123,34 @@ class PieceModel:
             if best[start] + self.scores[piece] > best[end + 1]:
                 last[end + 1], best[end + 1] = piece, best[start] + self.scores[piece]
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of words that carry their leading space."""
-        out = []
+    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of words that carry their leading space.
+
+        What a merge model finds up to a position depends on the text before it alone, so each
+        word takes over what the one before has settled for their common beginning.  Words in
+        alphabetical order have the longest ones."""
+        before, last, known = "", [""], self.ids.get
         for word in words:
-            ids = []
-            for piece in self.segment(word.replace(" ", SPACE)):
-                known = self.ids.get(piece)
-                if known is not None:
-                    ids.append(known)
-                elif self.byte_ids:
-                    ids += [self.byte_ids[b] for b in piece.encode()]
-                else:
-                    ids.append(self.unknown)
-            out.append(ids)
+            text = word.replace(" ", SPACE)
+            common = 0
+            if self.by_merges:
+                for a, b in zip(before, text):
+                    if a != b:
+                        break
+                    common += 1
+            before, last = text, last[: common + 1]
+            pieces = self.segment(text, last)
+            ids = [known(p) for p in pieces]
+            yield self._spelled(pieces) if None in ids else ids
+
+    def _spelled(self, pieces: list[str]) -> list[int]:
+        """Ids of pieces some of which the model lacks: their bytes, or the id of unknown pieces."""
+        out = []
+        for piece in pieces:
+            if piece in self.ids:
+                out.append(self.ids[piece])
+            else:
+                out += [self.byte_ids[b] for b in piece.encode()] if self.byte_ids else [self.unknown]
         return out
 
     def decode(self, ids: pa.ListArray) -> list[str]:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ _SPACES = np.zeros(256, bool)
 _SPACES[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = True
 _SPACE_LEADS = np.zeros(256, bool)
 _SPACE_LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
-# What a dictionary needs for one entry besides key and value.
-_ENTRY_BYTES = 100
+# What a dictionary needs for one entry besides the characters of its key and the ids.
+_ENTRY_BYTES = 200
 
 
 def cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -72,11 +72,11 @@ def ids_of_texts(
 class PieceEncoder:
     """Encodes texts piece by piece and remembers pieces between batches.
 
-    `encode` turns a list of pieces into lists of ids.  The memory holds about `remembered` bytes
+    `encode` turns pieces in alphabetical order into lists of ids.  The memory holds about `remembered` bytes
     in two halves: when the newer one is full it becomes the older one, and what the older one
     held is forgotten unless it has been used since."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 96 << 20):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], remembered: int = 96 << 20):
         self.encode, self.remembered = encode, remembered
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -89,11 +89,11 @@ class PieceEncoder:
         if self.size > self.remembered // 2:
             self.known, self.older, self.size = {}, self.known, 0
         unseen = [p for p in distinct if p not in self.known]
-        new = [p for p in unseen if p not in self.older]
-        encoded = {p: np.array(ids, np.uint32).tobytes() for p, ids in zip(new, self.encode(new))}
+        new = sorted(p for p in unseen if p not in self.older)
+        encoded = {p: array("I", ids).tobytes() for p, ids in zip(new, self.encode(new))}
         for piece in unseen:
             self.known[piece] = ids = encoded[piece] if piece in encoded else self.older[piece]
-            self.size += sys.getsizeof(piece) + sys.getsizeof(ids) + _ENTRY_BYTES
+            self.size += 2 * len(piece) + len(ids) + _ENTRY_BYTES
         found = [self.known[p] for p in distinct]
         ids = np.frombuffer(b"".join(found), np.uint32)
         lengths = np.array([len(f) // 4 for f in found], np.int64)
