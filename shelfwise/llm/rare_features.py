@@ -95,7 +95,9 @@ def _least_places(ranks: np.ndarray) -> np.ndarray:
 
 def feature_places(levels: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """Places of the selected windows; `rarity` ranks the entropy levels, the rarest lowest."""
-    return np.unique(_least_places(rarity[levels]))
+    places = _least_places(rarity[levels])
+    # Places never go back from one run to the next, so equal ones are neighbours.
+    return places[np.append(True, places[1:] != places[:-1])]
 
 
 _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, WINDOW + 1)], np.uint64)
