@@ -3,11 +3,14 @@
 A fingerprint has 64 bits.  Each bit is the majority vote of the hashes of the text's
 shingles, so texts that share most shingles differ in few bits.
 
-The index enumerates a small Hamming ball within each segment of the fingerprint: the
-fingerprint itself and every variant with one bit of the segment changed, the other segments
-as they are.  Two fingerprints at most two bits apart always meet in a variant of both, and
-no variant belongs to more than 65 fingerprints.  A group of thousands of near copies
-therefore never fills one bucket, and no pairs within a group are listed.
+The index has two segments, the upper and the lower 32 bits.  Of two fingerprints at most two
+bits apart either the lower halves are equal or the upper ones differ in one bit at most.  So
+every fingerprint looks up its own lower half and the small Hamming ball around its upper half,
+and the complete distance is checked for all that it finds there.
+
+Thousands of near copies can share a half.  Such a crowded bucket is not listed: fingerprints
+that look there meet in whole fingerprints with one bit changed, of which none belongs to more
+than 65 fingerprints.  Both ways find every link, and neither lists the pairs of a large group.
 """
 
 from __future__ import annotations
@@ -24,7 +27,9 @@ from shelfwise.llm.components import connected_components
 from shelfwise.llm.staging import bound_batches, staged
 
 BITS = 64
-SEGMENT_BITS = 16
+MAX_DISTANCE = 2
+# Fingerprints that a bucket of the segment index lists; fuller ones are searched the other way.
+BUCKET_ROOM = 32
 HASH_SEED = 42
 # Shingles whose bits are unpacked at once; bounds memory for very long texts.
 _BLOCK = 1 << 16
@@ -59,23 +64,45 @@ def simhash(text: Column, shingle_words: int) -> Column:
     return fingerprints(text)
 
 
+# Values of the two segments as keys of one index.
+_UPPER = "shiftrightunsigned(fingerprint, 32)"
+_LOWER = "((fingerprint & 4294967295L) | 4294967296L)"
+_UPPER_BALL = f"transform(sequence(0, 31), i -> {_UPPER} ^ shiftleft(1L, i))"
+_WHOLE_BALL = f"transform(sequence(0, {BITS - 1}), i -> fingerprint ^ shiftleft(1L, i))"
+
+
 def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Links `a`, `b` between the `node` ids of fingerprints at most two bits apart.
 
-    `prints` has one row per distinct `fingerprint`.  Under each key of the index all
-    fingerprints are linked to the one with the smallest node, after a check of the complete
-    distance; two fingerprints that share a key but are not linked directly are connected
-    through that one."""
-    balls = [
-        f"transform(sequence({first}, {first + SEGMENT_BITS - 1}), i -> fingerprint ^ shiftleft(1L, i))"
-        for first in range(0, BITS, SEGMENT_BITS)
-    ]
-    keys = F.explode(F.expr(f"concat(array(fingerprint), {', '.join(balls)})"))
-    table = prints.select("node", "fingerprint", keys.alias("_key"))
-    least = F.min(F.struct("node", "fingerprint")).over(Window.partitionBy("_key"))
-    matches = table.withColumn("_least", least).filter(F.col("_least.node") < F.col("node"))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_least.fingerprint")))
-    return matches.filter(distance <= 2).select(F.col("node").alias("a"), F.col("_least.node").alias("b")).distinct()
+    `prints` has one row per distinct `fingerprint`.  Fingerprints that are near each other but
+    not linked directly are connected through others; links may repeat."""
+    keyed = lambda keys: prints.select("node", "fingerprint", F.explode(F.expr(keys)).alias("_key"))
+    entries = keyed(f"array({_UPPER}, {_LOWER})")
+    crowded = entries.groupBy("_key").count().filter(F.col("count") > BUCKET_ROOM).select("_key")
+    crowded = staged(crowded, "crowded-buckets")
+    listed = entries.join(crowded, "_key", "left_anti").select("_key", F.struct("node", "fingerprint").alias("_match"))
+    index = listed.unionByName(crowded, allowMissingColumns=True)
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_match.fingerprint")))
+    found = (
+        keyed(f"concat(array({_UPPER}, {_LOWER}), {_UPPER_BALL})")
+        .join(index, "_key")
+        .filter(F.col("_match").isNull() | distance.between(1, MAX_DISTANCE))
+        .select("node", "fingerprint", "_match")
+    )
+    found = staged(found, "segment-matches")
+    near = found.filter("_match is not null").select(F.col("node").alias("a"), F.col("_match.node").alias("b"))
+    crowd = found.filter("_match is null").select("node", "fingerprint").distinct()
+    return near.unionByName(_links_in_crowd(crowd))
+
+
+def _links_in_crowd(prints: DataFrame) -> DataFrame:
+    """Links between fingerprints that can have very many others near them.
+
+    Two of them at most two bits apart share a variant with at most one bit changed.  All that
+    share one are that near, so each is linked to the one with the smallest node only."""
+    variants = prints.select("node", F.explode(F.expr(f"concat(array(fingerprint), {_WHOLE_BALL})")).alias("_key"))
+    least = F.min("node").over(Window.partitionBy("_key"))
+    return variants.select(F.col("node").alias("a"), least.alias("b")).filter("a <> b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -107,10 +107,10 @@ class TokenTree:
         return self, edited, region_end - region_start
 
 
-def _counter(ranks: str) -> Callable[[list[str]], list[int]]:
+def _counter(ranks: str, special: Mapping[str, int] = {}) -> Callable[[list[str]], list[int]]:
     """Counts the tokens of texts, remembering those of up to _REMEMBERED pieces."""
     by_bytes = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("byte-bpe", pat_str=_PRE_TOKENS, mergeable_ranks=by_bytes, special_tokens={})
+    encoding = tiktoken.Encoding("byte-bpe", pat_str=_PRE_TOKENS, mergeable_ranks=by_bytes, special_tokens=dict(special))
     known: dict[str, int] = {}
 
     def count(texts: list[str]) -> list[int]:
@@ -121,22 +121,23 @@ def _counter(ranks: str) -> Callable[[list[str]], list[int]]:
         if len(known) > _REMEMBERED:
             known.clear()
         new = list({piece for own in pieces for piece in own if piece not in known})
-        known.update((piece, len(encoding.encode_ordinary(piece))) for piece in new)
+        known.update((piece, len(encoding.encode(piece, allowed_special="all"))) for piece in new)
         return [sum(map(known.__getitem__, own)) for own in pieces]
 
     return count
 
 
-def count_tokens(text: Column, ranks_file: str) -> Column:
+def count_tokens(text: Column, ranks_file: str, special: Mapping[str, int] = {}) -> Column:
     """The token tree of a text column; `tokens[1]` is the text's number of tokens.
 
-    `ranks_file` is a vocabulary in the rank format of tiktoken.
+    `ranks_file` is a vocabulary in the rank format of tiktoken.  `special` has the ids of strings
+    that are one token wherever they stand in a text; they hold no white space.
     Null and empty texts have a tree of one empty leaf."""
     ranks = Path(ranks_file).read_text(encoding="ascii")
 
     @F.arrow_udf(TREE_TYPE)
     def trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = _counter(ranks)
+        count = _counter(ranks, special)
         for texts in batches:
             leaves = [leaf_texts(t or "") for t in texts.to_pylist()]
             counts = iter(count([leaf for own in leaves for leaf in own]))
@@ -152,7 +153,7 @@ def _packed(trees: list[TokenTree]) -> pa.Array:
     return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, c) for c in columns], ["chars", "tokens"])
 
 
-def recount_tokens(text: Column, tree: Column, edits: Column, ranks_file: str) -> Column:
+def recount_tokens(text: Column, tree: Column, edits: Column, ranks_file: str, special: Mapping[str, int] = {}) -> Column:
     """`tree`, `text` and `encoded` (characters encoded again) after the edits of each document.
 
     An edit replaces `removed` characters at `start` by `inserted`, in the text that the edits
@@ -162,7 +163,7 @@ def recount_tokens(text: Column, tree: Column, edits: Column, ranks_file: str) -
 
     @F.arrow_udf(f"struct<tree:{TREE_TYPE},text:string,encoded:bigint>")
     def recount(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        count = _counter(ranks)
+        count = _counter(ranks, special)
         for texts, trees, edits_of in batches:
             new_trees, new_texts, encoded = [], [], []
             for body, packed, changes in zip(texts.to_pylist(), trees.to_pylist(), edits_of.to_pylist()):

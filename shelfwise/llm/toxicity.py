@@ -10,8 +10,7 @@ goes to the sentences that explain the label best, which in turn teaches the wor
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.labelled import training_sample
 from shelfwise.llm.pieces import PieceEncoder
-from shelfwise.llm.staging import bound_batches
+from shelfwise.llm.staging import bound_batches, staged
 
 SENTENCE_END = r"[.!?\n]+"
 _TOKEN = re.compile(rf"({SENTENCE_END})|[^\W\d_]+")
@@ -48,7 +47,7 @@ class ToxicityModel:
     bias: float
 
     def encoder(self) -> PieceEncoder:
-        return PieceEncoder(lambda pieces: [_word_ids(p, self.words) for p in pieces])
+        return _encoder(self.words)
 
     def sentences(self, encoder: PieceEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Probability of every sentence of all texts in order, and the text it belongs to."""
@@ -88,6 +87,10 @@ def _word_ids(piece: str, words: dict[str, int]) -> list[int]:
     return ids
 
 
+def _encoder(words: dict[str, int]) -> PieceEncoder:
+    return PieceEncoder(lambda pieces: [_word_ids(p, words) for p in pieces])
+
+
 def _sentences(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sentence of every id, and the text of every sentence.  A text has one sentence more
     than ends of sentences, so an empty one has one, too."""
@@ -96,38 +99,55 @@ def _sentences(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.cumsum(ids == 0) + text, owner
 
 
-def telling_words(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Words that toxic documents have more often than chance explains.
+def telling_words(sample: DataFrame) -> list[str]:
+    """Words that toxic documents have more often than chance explains, from rows of `doc_id`,
+    `text` and `label`.
 
     A sentence counts in the first document that has it only, so copies add no evidence."""
-    seen, counts = set(), (Counter(), Counter())
-    for text, label in zip(texts, toxic):
-        new = {s for s in re.split(SENTENCE_END, text)} - seen
-        seen |= new
-        counts[int(label)].update({f for s in new for m in _TOKEN.finditer(s) for f in _forms(m[0])})
-    share = toxic.mean()
-
-    def tie(bad: int, good: int) -> float:
-        if bad <= share * (bad + good):
-            return 0.0
-        ratio = bad * np.log(bad / (bad + good) / share)
-        return 2 * (ratio + (good * np.log(good / (bad + good) / (1 - share)) if good else 0))
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    sentences = sample.select("doc_id", "label", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
+    first = sentences.groupBy("sentence").agg(F.min_by("label", F.struct("doc_id", "label")).alias("label"))
+    # Letters and numerals, as _TOKEN has them, and the forms of _forms.
+    words = F.transform(F.regexp_extract_all("sentence", F.lit(r"[\p{L}\p{Nl}\p{No}]+"), 0), F.lower)
+    stem = lambda w: F.concat(F.substring(w, 1, _STEM), F.lit("-"))
+    forms = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > _STEM, F.array(w, stem(w))).otherwise(F.array(w))))
+    counts = first.select("label", F.explode(F.array_distinct(forms)).alias("word")).groupBy("word")
+    bad, good = F.col("bad"), F.col("good")
+    surprise = lambda n, expected: F.when(n > 0, n * F.log(n / (bad + good) / F.lit(expected))).otherwise(0.0)
+    tie = F.when(bad > share * (bad + good), 2 * (surprise(bad, share) + surprise(good, 1 - share)))
+    found = counts.agg(F.sum("label").alias("bad"), F.sum(1 - F.col("label")).alias("good")).filter(tie >= _LEAST_TIE)
+    return sorted(r.word for r in found.select("word").collect())
+
+
+def _telling_ids(text: Column, words: Sequence[str]) -> Column:
+    """Ids of the given words in a text, from 1, and 0 where a sentence with any of them ends."""
+    numbers = {w: i for i, w in enumerate(words, 1)}
+
+    @F.arrow_udf("array<bigint>")
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(numbers)
+        for texts in batches:
+            ids, counts = encoder(texts)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            used = (ids > 0) | (np.concatenate([[0], ids])[:-1] > 0)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner[used], minlength=len(counts)))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[used], pa.int64()))
 
-    return sorted(w for w, n in counts[1].items() if tie(n, counts[0][w]) >= _LEAST_TIE)
+    return found(text)
 
 
-def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
-    """The model of the given documents; with one label only, it knows no words.
+def fit(documents: list[list[int]], labels: list[int], words: Sequence[str] = ()) -> ToxicityModel:
+    """The model of documents given by the ids of their telling words, 0 between sentences; with
+    one label only, it knows no words.
 
     Weights are never negative: no word makes up for an insult.  They rise along the slope of
     the log-likelihood, less what a word must earn to have one at all."""
     toxic = np.array(labels, float)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel({}, np.zeros(1), -_HARMLESS if len(toxic) and toxic.all() else _HARMLESS)
-    words = {w: i for i, w in enumerate(telling_words(texts, toxic), 1)}
     weights = np.zeros(len(words) + 1)
-    ids, counts = ToxicityModel(words, weights, _HARMLESS).encoder()(pa.array(texts, pa.string()))
-    sentence, owner = _sentences(ids, counts)
+    ids = np.array([i for own in documents for i in own], np.int64)
+    sentence, owner = _sentences(ids, np.array([len(own) for own in documents]))
     ids, sentence = ids[ids > 0], sentence[ids > 0]
     # Only sentences with such a word can take blame, so long texts teach as much as short ones.
     telling, sentence = np.unique(sentence, return_inverse=True)
@@ -141,19 +161,20 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
         slope = np.bincount(ids, (blame[owner] * p)[sentence], len(weights)) - _LEAST_BLAME
         spread += slope**2
         weights = np.maximum(weights + slope / np.sqrt(spread), 0)
-    known = [w for w, i in words.items() if weights[i] > 0]
-    kept = np.array([0, *(words[w] for w in known)])
-    return ToxicityModel({w: i for i, w in enumerate(known, 1)}, weights[kept], _HARMLESS)
+    known = [i for i in range(1, len(weights)) if weights[i] > 0]
+    return ToxicityModel({words[i - 1]: n for n, i in enumerate(known, 1)}, weights[[0, *known]], _HARMLESS)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model of `labels.toxic`, from at most TRAINING_ROWS documents.
 
-    Their texts are taken whole, as the insult can be anywhere, and must fit into the memory of
-    Spark's driver together."""
-    sample = training_sample(docs, labels, "toxic", TRAINING_ROWS).select("text", "label").collect()
-    rows = sorted((r.text or "", r.label) for r in sample)
-    return fit([t for t, _ in rows], [y for _, y in rows])
+    Spark reads their whole texts, as the insult can be anywhere, and finds the telling words.
+    Only the places of these words come to Spark's driver."""
+    bound_batches(docs.sparkSession)
+    sample = staged(training_sample(docs, labels, "toxic", TRAINING_ROWS), "toxicity-sample")
+    words = telling_words(sample)
+    rows = sorted((r.ids, r.label) for r in sample.select(_telling_ids(F.col("text"), words).alias("ids"), "label").collect())
+    return fit([ids for ids, _ in rows], [label for _, label in rows], words)
 
 
 def toxicity(text: Column, model: ToxicityModel, offence: float = 0.5) -> Column:

@@ -80,6 +80,18 @@ def test_links_join_all_fingerprints_two_bits_apart(spark):
     assert all((by_node[a] ^ by_node[b]).bit_count() > 2 or found[a] == found[b] for a in by_node for b in by_node if a != b)
 
 
+def test_segment_index_lists_only_fingerprints_that_are_near(spark):
+    """All share their upper half, few their lower one; the lists of small buckets hold far ones, too."""
+    r = random.Random(6)
+    crowd = {7 << 32 | r.getrandbits(32) for _ in range(3 * simhash.BUCKET_ROOM)}
+    small = {i << 40 | r.getrandbits(3) for i in range(1, 40) for _ in range(4)}
+    nodes = [(p, p) for p in sorted(crowd | {p ^ 5 for p in crowd} | small)]
+    links = {(x.a, x.b) for x in simhash.fingerprint_links(spark.createDataFrame(nodes, "node bigint, fingerprint bigint")).collect()}
+    assert all(0 < (a ^ b).bit_count() <= 2 for a, b in links)
+    linked = {n for link in links for n in link}
+    assert linked == {a for a, _ in nodes if any(0 < (a ^ b).bit_count() <= 2 for b, _ in nodes)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 90)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
@@ -185,6 +197,19 @@ def test_token_counts_follow_random_edits():
             assert text == want and (tree.chars[1], tree.tokens[1]) == (len(text), len(tokenizer.encode(text).ids))
 
 
+def test_special_tokens_count_as_the_tokenizer_has_them():
+    """Edits complete and break the name of the token that ends a text."""
+    ranks, end = open(queries.tokenizer_file("byte_bpe_50k.tiktoken")).read(), "<|endoftext|>"
+    count, tokenizer, r = token_counts._counter(ranks, {end: 50256}), Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")), random.Random(8)
+    assert count([f"a {end} b"]) == [4]
+    text, tree = "", token_counts.TokenTree.over([])
+    for _ in range(150):
+        start, removed = r.randrange(len(text) + 1), r.choice([0, 0, 1, 20])
+        text_after = text[:start] + (inserted := r.choice([end, f" {end} ", "<|endof", "text|>", "  ", prose(3, 120)])) + text[start + removed :]
+        tree, text, _ = tree.edit(text, start, removed, inserted, count)
+        assert text == text_after and tree.tokens[1] == len(tokenizer.encode(text).ids)
+
+
 def test_fingerprints(spark, docs):
     rarity = rare_features.learn_rarity(docs)
     rows = docs.select("doc_id", "text", rare_features.fingerprint(F.col("text"), rarity).alias("f")).collect()
@@ -220,12 +245,13 @@ def test_window_levels_equal_plain_entropy():
         assert abs(levels[i] - entropy / np.log2(width) * 1000) <= 1.01
 
 
-def test_toxicity_finds_sentences():
+def test_toxicity_finds_sentences(spark):
     """Trained on document labels alone, the model names the sentence with the insult."""
     r = random.Random(1)
     labels = [i % 5 == 0 for i in range(400)]
     texts = [prose(i) + (f" You {r.choice(['dolt', 'oaf'])} {' '.join(r.choices(WORDS, k=3))}. " if bad else "") + prose(i + 1000) for i, bad in enumerate(labels)]
-    model = toxicity.fit(texts[:300], labels[:300])
+    given = spark.createDataFrame([(i, texts[i], int(labels[i])) for i in range(300)], "doc_id int, text string, toxic int")
+    model = toxicity.train(given, given)
     assert {"dolt", "oaf"} <= set(model.words)
     import pyarrow as pa
 
