@@ -75,17 +75,20 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Links `a`, `b` between the `node` ids of fingerprints at most two bits apart.
 
     `prints` has one row per distinct `fingerprint`.  Fingerprints that are near each other but
-    not linked directly are connected through others; links may repeat."""
+    not linked directly are connected through others; links may repeat.
+
+    One fingerprint has tens of keys, so the joins by key are always shuffled: a broadcast,
+    which Spark would choose by the size of the few columns read, fills the driver's memory."""
     keyed = lambda keys: prints.select("node", "fingerprint", F.explode(F.expr(keys)).alias("_key"))
     entries = keyed(f"array({_UPPER}, {_LOWER})")
     crowded = entries.groupBy("_key").count().filter(F.col("count") > BUCKET_ROOM).select("_key")
     crowded = staged(crowded, "crowded-buckets")
-    listed = entries.join(crowded, "_key", "left_anti").select("_key", F.struct("node", "fingerprint").alias("_match"))
+    listed = entries.join(crowded.hint("merge"), "_key", "left_anti").select("_key", F.struct("node", "fingerprint").alias("_match"))
     index = listed.unionByName(crowded, allowMissingColumns=True)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("_match.fingerprint")))
     found = (
         keyed(f"concat(array({_UPPER}, {_LOWER}), {_UPPER_BALL})")
-        .join(index, "_key")
+        .join(index.hint("merge"), "_key")
         .filter(F.col("_match").isNull() | distance.between(1, MAX_DISTANCE))
         .select("node", "fingerprint", "_match")
     )
@@ -120,16 +123,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_column: str = "d
     # Equal fingerprints are one node, named by the fingerprint: rows without an id link others, too.
     distinct = staged(own.groupBy("fingerprint").agg(F.min("node").alias("least")), "distinct-fingerprints")
     linked = connected_components(fingerprint_links(distinct.select(F.col("fingerprint").alias("node"), "fingerprint")))
-    grouped = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+    grouped = distinct.join(linked.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
     )
     grouped = staged(grouped, "fingerprint-groups")
     least = staged(grouped.groupBy("group").agg(F.min("least").alias("component")), "group-ids")
-    classes = grouped.join(least, "group").select("fingerprint", "component")
+    classes = grouped.join(least.hint("merge"), "group").select("fingerprint", "component")
     # Read from files, both sides of the last join are shuffled for it alone, so adaptive
     # execution can split the partition of a fingerprint that very many copies share.
     classes = staged(classes, "fingerprint-classes")
-    return own.join(classes, "fingerprint").select(F.col("node").alias(id_column), "fingerprint", "component")
+    return own.join(classes.hint("merge"), "fingerprint").select(F.col("node").alias(id_column), "fingerprint", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shelfwise.llm import mixing, piece_codec, quality, queries, rare_features, resharding, simhash, token_counts, token_store, toxicity
+from shelfwise.llm import components, mixing, piece_codec, quality, queries, rare_features, resharding, simhash, staging, token_counts, token_store, toxicity
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.digest_index import DigestIndex
 
@@ -92,6 +92,21 @@ def test_segment_index_lists_only_fingerprints_that_are_near(spark):
     assert linked == {a for a, _ in nodes if any(0 < (a ^ b).bit_count() <= 2 for b, _ in nodes)}
 
 
+def test_near_duplicate_search_broadcasts_nothing(spark, docs, monkeypatch):
+    """Spark would broadcast all of these small tables; large ones would go the same way."""
+    plans = []
+
+    def noted(table, purpose):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return staging.staged(table, purpose)
+
+    monkeypatch.setattr(simhash, "staged", noted)
+    monkeypatch.setattr(components, "staged", noted)
+    kept = simhash.near_duplicates(docs)
+    plans.append(kept._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastExchange" in p for p in plans)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 90), (90, 90)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
