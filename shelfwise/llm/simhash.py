@@ -143,5 +143,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, id_column: str
     found = near_duplicates(docs, shingle_words, id_column, text_column)
     keep = found.filter(F.col(id_column) == F.col("component")).select("component").distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("component"))
-    kept = rows.join(keep, "component").dropDuplicates(["component"])
+    kept = rows.join(keep.hint("merge"), "component").dropDuplicates(["component"])
     return kept.unionByName(rows.filter("component is null").select("component", "row")).select("row.*")
