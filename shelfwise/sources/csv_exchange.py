@@ -5,7 +5,8 @@ string reads back as NULL.  The options below keep leading and trailing spaces,
 quote RFC-4180 style (a quote inside a value is doubled), write NULL as the
 marker \\N and an empty string as "", accept line breaks inside quoted values,
 and write timestamps with microseconds.  Reading takes the table's own schema,
-so decimals come back exact.  Text that starts with a backslash gets another one in
+so decimals come back exact.  A file with line breaks inside values can only be read by one
+task, so large tables are written to many files.  Text that starts with a backslash gets another one in
 front, so none is taken for the marker; reading removes it.
 """
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_MARKER = "\\N"
+# Rows of one file at most.
+FILE_ROWS = 50_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _COMMON = {
@@ -36,7 +39,7 @@ def _each_text(df: DataFrame, change: Callable[[Column], Column], but: list[str]
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     escaped = _each_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c), partition_by or [])
-    w = escaped.write.mode("error")
+    w = escaped.write.mode("error").option("maxRecordsPerFile", FILE_ROWS)
     for k, v in _COMMON.items():
         w = w.option(k, v)
     w = w.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -140,3 +140,11 @@ def test_values_beyond_former_limits(spark, scratch):
     texts = spark.createDataFrame([("\\N",), (None,), ("\\\\N",), ("",), (" a ",)], "t string")
     write_csv(texts, f"{scratch}/csv")
     assert sorted(map(str, read_csv(spark, f"{scratch}/csv", texts.schema).collect())) == sorted(map(str, texts.collect()))
+
+
+def test_large_tables_are_written_to_many_csv_files(spark, scratch):
+    """A file with line breaks inside values is read by one task."""
+    rows = spark.range(120_000).coalesce(1)
+    write_csv(rows, f"{scratch}/csv")
+    found = read_csv(spark, f"{scratch}/csv", rows.schema)
+    assert len(found.inputFiles()) == 3 and found.distinct().count() == 120_000
