@@ -106,7 +106,11 @@ class ContinuousIngest:
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
-    def start(self, checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    def start(
+        self, checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+    ) -> StreamingQuery:
+        """Load what has arrived, or go on loading.  A batch is limited by files or by bytes; each has
+        a cost of its own, so many small uploads should be limited by bytes."""
         # Old files are still new uploads: this age reaches back before 1970, so none is skipped.
         reader = (
             self.spark.readStream.schema(self.schema)
@@ -115,6 +119,8 @@ class ContinuousIngest:
         )
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         stream = reader.parquet(self.landing_dir)
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
