@@ -9,7 +9,7 @@ depend on the order in which reports are loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.schema import KEY_COLUMNS, STORED_COLUMNS
@@ -39,6 +39,33 @@ def assign_ids(old: DataFrame, new_rows: DataFrame, first_upload: Column, span:
     )
 
 
+def merge_reports(
+    old: DataFrame, new_rows: DataFrame, first_upload: Column, span: Column, base_id: Column, parts: int = 1
+) -> DataFrame:
+    """As merge_snapshots, for all rows of several reports at once: of a repeated key the row written
+    last counts.  Both sides have `arrival`; the rows of the result lie by day.
+
+    Every row is shuffled once.  The rows of a day meet in `parts` partitions, and windows over the
+    keys tell there which rows stay and whose id a new row takes."""
+    columns = [*STORED_COLUMNS, "arrival", "row_num", "_new"]
+    new = new_rows.withColumns({"id": new_ids(first_upload, span, base_id), "_new": F.lit(True)}).select(*columns)
+    both = new.unionByName(old.withColumns({"row_num": F.lit(None).cast("bigint"), "_new": F.lit(False)}).select(*columns))
+    both = both.withColumns({"day": F.to_date("period"), "_part": F.pmod(F.hash("item_code"), F.lit(parts))}).repartition("day", "_part")
+    key = Window.partitionBy("day", "_part", *KEY_COLUMNS)
+    last_first = key.orderBy(F.desc("_new"), F.desc("arrival"), F.desc("row_num"))
+    rows = both.withColumn("_place", F.row_number().over(last_first)).filter("not _new or _place = 1")
+    rows = rows.withColumns({"_reported": F.max("_new").over(key), "_newest": F.max(F.when(F.col("_new"), F.col("arrival"))).over(key)})
+    replaced = ~F.col("_new") & F.col("_reported") & F.coalesce(F.col("arrival") <= F.col("_newest"), F.lit(True))
+    rows = rows.withColumn("_replaced", replaced)
+    # A new row stands in for every stored row that it replaces.
+    taken = F.collect_list(F.when(F.col("_replaced"), F.struct(F.col("id").alias("_id")))).over(key)
+    rows = rows.withColumns({"_taken": taken, "_stored": F.count_if(~F.col("_new")).over(key)}).filter("not _replaced")
+    own = F.array(F.struct(F.lit(None).cast("bigint").alias("_id")))
+    ids = F.when(F.col("_new") & (F.col("_stored") > 0), F.col("_taken")).otherwise(own)
+    out = rows.select("*", F.inline(ids)).withColumn("id", F.coalesce("_id", "id"))
+    return out.select(*STORED_COLUMNS, "arrival")
+
+
 def merge_snapshots(
     old: DataFrame, new_rows: DataFrame, first_upload: Column, span: Column, base_id: Column | None = None
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Loading a batch of reports into the snapshot store.
 
-The winning rows are staged once; their few distinct days select the stored files that take
+The parsed rows are staged once; their few distinct days select the stored files that take
 part, so untouched days are neither read nor rewritten.  The reply to every upload and the
 rows set aside are written beside the load.
 """
@@ -15,25 +15,31 @@ from pyspark.sql import functions as F
 from shelfwise.operators import merge as MG
 from shelfwise.operators import rows as R
 from shelfwise.operators.reports import ReportBatch
-from shelfwise.session import remove_work_dir, staged
 from shelfwise.sources.snapshot_store import SnapshotStore
 
+# Rows of a day that one task merges and writes to one file.
+PART_ROWS = 50_000
+
 
 def load_batch(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) -> list:
     """Upsert one batch into the store and return the days that were rewritten."""
     reports.parse_once()
-    new, new_folder = staged(R.as_snapshot_rows(reports.winners, load_ts), "load-winners")
-    spark = new.sparkSession
-    days = [r[0] for r in new.select(F.to_date("period")).distinct().collect()]
+    new = R.as_snapshot_rows(reports.typed, load_ts)
+    new_rows = _rows_by_day(new)
+    days = list(new_rows)
     if days:
         base = store.read().agg(F.max("id")).scalar()
-        merged, merged_folder = staged(MG.merge_snapshots(store.read(days, with_arrival=True), new, *reports.id_bounds(), base_id=base), "load-days")
-        store.publish(merged)
-        remove_work_dir(spark, merged_folder)
-    remove_work_dir(spark, new_folder)
+        old = store.read(days, with_arrival=True)
+        old_rows = _rows_by_day(old)
+        largest = max(n + old_rows.get(day, 0) for day, n in new_rows.items())
+        store.publish(MG.merge_reports(old, new, *reports.id_bounds(), base_id=base, parts=-(-largest // PART_ROWS)), by_day=True)
     return days
 
 
+def _rows_by_day(rows: DataFrame) -> dict:
+    return {r[0]: r[1] for r in rows.groupBy(F.to_date("period")).count().collect()}
+
+
 def reload_store(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) -> None:
     """Replace the whole store by the rows of the batch."""
     reports.parse_once()

@@ -99,15 +99,17 @@ class SnapshotStore:
                 self.write_all(evolve_schema(current, migration_ts))
         return self.read()
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, by_day: bool = False) -> dict[str, str]:
         """Write rows to new folders below their days, and return these.
 
-        Rows are gathered by day first, so that a day has few files; adaptive execution keeps
-        large days split."""
+        Unless they lie `by_day` already, rows are gathered by day first, so that a day has few
+        files; adaptive execution keeps large days split."""
         publish = uuid.uuid4().hex
         arrival = F.col(ARRIVAL.name) if ARRIVAL.name in rows.columns else F.lit(None).cast(ARRIVAL.dataType).alias(ARRIVAL.name)
-        by_day = rows.select(*STORED_COLUMNS, arrival, F.to_date("period").alias(PARTITION_COLUMN)).hint("rebalance", PARTITION_COLUMN)
-        by_day.withColumn("publish", F.lit(publish)).write.mode("append").partitionBy(PARTITION_COLUMN, "publish").parquet(self.path)
+        rows = rows.select(*STORED_COLUMNS, arrival, F.to_date("period").alias(PARTITION_COLUMN))
+        rows = rows if by_day else rows.hint("rebalance", PARTITION_COLUMN)
+        write = rows.withColumn("publish", F.lit(publish)).write.mode("append").option("compression", "zstd")
+        write.partitionBy(PARTITION_COLUMN, "publish").parquet(self.path)
         found = matching_paths(self.spark, f"{self.path}/{PARTITION_COLUMN}=*/publish={publish}")
         return {path.split("/")[-2]: path.split("/")[-1] for path in found}
 
@@ -115,14 +117,15 @@ class SnapshotStore:
         """Replace the whole table (a reload)."""
         self._switch({}, self._write(table))
 
-    def publish(self, touched_rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+    def publish(self, touched_rows: DataFrame, emptied: Iterable[date] = (), by_day: bool = False) -> None:
         """Replace exactly the days present in `touched_rows`, which must hold every row of those
-        days, and remove the `emptied` ones, in one step."""
+        days, and remove the `emptied` ones, in one step.  With `by_day` the rows of a day lie in
+        few partitions already."""
         known = self._folders()
         if known is None:
             raise ValueError(f"{self.path} is no snapshot store yet; write_all makes it one")
         gone = {_day_folder(d) for d in emptied}
-        self._switch({day: folder for day, folder in known.items() if day not in gone}, self._write(touched_rows))
+        self._switch({day: folder for day, folder in known.items() if day not in gone}, self._write(touched_rows, by_day))
 
     def _switch(self, kept: dict[str, str], written: dict[str, str]) -> None:
         self.commits.commit(max(self.versions(), default=-1) + 1, kept | written)

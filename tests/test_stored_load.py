@@ -13,6 +13,7 @@ from shelfwise.functions.cells import clean_timestamp
 from shelfwise.functions.ratio import rounded_ratio
 from shelfwise.operators.corrections import KeyClashError
 from shelfwise.operators.history import weekly_pivot
+from shelfwise.operators.merge import merge_reports
 from shelfwise.operators.reports import ReportBatch
 from shelfwise.operators.sheets import Contract
 from shelfwise.plans.exchange import correct_store, setup_store
@@ -63,6 +64,19 @@ def test_load_rewrites_touched_days_only(spark, contract, scratch):
     assert sorted(before) == sorted(store.read().drop("loaded_ts").collect())
 
 
+def test_merging_reports_shuffles_rows_once(spark):
+    """Repeated keys, in the store too, a row that arrived later than the report, and a new key."""
+    day, arrival = datetime(2025, 9, 1), "named_struct('received_ts', timestamp'2025-09-{:02d}', 'landing_path', 'p')"
+    old = history(spark, (1, day, "a", 1.0), (2, day, "a", 2.0), (3, day, "late", 3.0), (4, day, "kept", 4.0))
+    old = old.withColumn("arrival", F.expr(f"if(item_code = 'late', {arrival.format(20)}, null)"))
+    new = history(spark, (2, day, "a", 10.0), (3, day, "a", 11.0), (4, day, "late", 12.0), (5, day, "new", 13.0))
+    new = new.withColumns({"row_num": F.col("id"), "upload_id": F.lit(7).cast("bigint"), "arrival": F.expr(arrival.format(9))}).drop("id")
+    merged = merge_reports(old, new, F.lit(7), F.lit(5), F.lit(4), parts=3)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = sorted((r.id, r.item_code, float(r.curr_stock_cost)) for r in merged.collect())
+    assert got == [(1, "a", 11), (2, "a", 11), (3, "late", 3), (4, "kept", 4), (9, "new", 13)]
+
+
 def test_setup_creates_and_migrates(spark, scratch):
     assert setup_store(spark, f"{scratch}/new", "t").collect()[0].asDict() == {"table_name": "t", "present": True, "column_count": 33, "row_count": 0}
     old = history(spark, (1, datetime(2025, 9, 1), "a", 5.0)).drop("loaded_ts", "payload")
