@@ -47,6 +47,14 @@ def test_every_version_can_be_read(spark, folder, one_by_one):
     assert log.read().groupBy("id").count().filter("count > 1").isEmpty()
 
 
+def test_states_that_no_later_load_touched_are_read_as_stored(spark, folder, scratch):
+    log = HistoryLog(spark, scratch)
+    log.seed(read_table(spark, folder, "stock_history"))
+    states = log.states()
+    assert "Exchange" not in states._jdf.queryExecution().executedPlan().toString()
+    assert states.filter("from_version = 0 and to_version is null").count() == read_table(spark, folder, "stock_history").count()
+
+
 def test_a_stopped_load_is_completed_by_the_next(spark, folder, scratch, monkeypatch):
     batch = report_batch(spark, folder)
     log = HistoryLog(spark, scratch)
