@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import merge as MG
 from shelfwise.operators import rows as R
 from shelfwise.operators.reports import ReportBatch
+from shelfwise.session import at_once
 from shelfwise.sources.snapshot_store import SnapshotStore
 
 # Rows of a day that one task merges and writes to one file.
@@ -25,19 +26,20 @@ def load_batch(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) ->
     """Upsert one batch into the store and return the days that were rewritten."""
     reports.parse_once()
     new = R.as_snapshot_rows(reports.typed, load_ts)
-    new_rows = _rows_by_day(new)
-    days = list(new_rows)
-    if days:
-        base = store.read().agg(F.max("id")).scalar()
-        old = store.read(days, with_arrival=True)
-        old_rows = _rows_by_day(old)
-        largest = max(n + old_rows.get(day, 0) for day, n in new_rows.items())
-        store.publish(MG.merge_reports(old, new, *reports.id_bounds(), base_id=base, parts=-(-largest // PART_ROWS)), by_day=True)
-    return days
-
-
-def _rows_by_day(rows: DataFrame) -> dict:
-    return {r[0]: r[1] for r in rows.groupBy(F.to_date("period")).count().collect()}
+    rows = F.count(F.lit(1))
+    new_days, old_days = at_once(store.spark, lambda: _days(new, rows), lambda: _days(store.read(), rows, F.max("id")))
+    if new_days:
+        base = max((top for _, top in old_days.values() if top is not None), default=None)
+        largest = max(n + old_days.get(day, (0,))[0] for day, (n,) in new_days.items())
+        old = store.read(list(new_days), with_arrival=True)
+        merged = MG.merge_reports(old, new, *reports.id_bounds(), base_id=F.lit(base), parts=-(-largest // PART_ROWS))
+        store.publish(merged, by_day=True)
+    return list(new_days)
+
+
+def _days(rows: DataFrame, *figures: Column) -> dict:
+    """{day: figures} of the days that rows belong to."""
+    return {day: found for day, *found in rows.groupBy(F.to_date("period")).agg(*figures).collect()}
 
 
 def reload_store(store: SnapshotStore, reports: ReportBatch, load_ts: datetime) -> None:

@@ -31,6 +31,7 @@ from shelfwise.operators import metrics as M
 from shelfwise.operators.reports import ReportBatch
 from shelfwise.operators.sheets import Contract
 from shelfwise.plans.stored_load import load_batch
+from shelfwise.session import at_once
 from shelfwise.sources.snapshot_store import SnapshotStore
 
 CELL = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
@@ -53,7 +54,8 @@ UPLOAD_FIELDS = [f.name for f in LANDING_SCHEMA.fields if f.name not in ("row_nu
 
 def decoded_uploads(batch: DataFrame, contract: Contract) -> ReportBatch:
     """One micro-batch of landing files as a batch of reports."""
-    uploads = batch.select(*UPLOAD_FIELDS).dropDuplicates(["upload_id"])
+    # Equal rows are combined by hash first; only a row or so for each upload is left to sort.
+    uploads = batch.select(*UPLOAD_FIELDS).distinct().dropDuplicates(["upload_id"])
     rows = batch.filter(F.col("row_num").isNotNull()).select("upload_id", "row_num", "cells")
     return ReportBatch(uploads, rows, contract)
 
@@ -89,22 +91,20 @@ class ContinuousIngest:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         reports = self.decode(batch, self.contract)
-        days = load_batch(self.store, reports, self.clock())
+        reports.parse_once()
         replies = reports.summary().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._overwrite_days(replies, self.replies_dir, "batch_id")
+        days, _ = at_once(
+            spark,
+            lambda: load_batch(self.store, reports, self.clock()),
+            lambda: self._overwrite_days(replies, self.replies_dir, "batch_id"),
+        )
         if self.metrics_dir and days:
             metrics = M.group_metrics(self.store.read(days)).withColumn("period_date", F.to_date("period"))
             self._overwrite_days(metrics, self.metrics_dir, "period_date")
         reports.discard()
 
     def _overwrite_days(self, df: DataFrame, path: str, partition: str) -> None:
-        spark = df.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(partition).parquet(path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
     def start(
         self, checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
@@ -128,10 +128,11 @@ class ContinuousIngest:
 
     def seed(self, history: DataFrame) -> None:
         """Start from an existing history: store it and its weekly metrics."""
-        self.store.write_all(history)
+        jobs = [lambda: self.store.write_all(history)]
         if self.metrics_dir:
-            metrics = M.group_metrics(self.store.read()).withColumn("period_date", F.to_date("period"))
-            metrics.write.mode("overwrite").partitionBy("period_date").parquet(self.metrics_dir)
+            metrics = M.group_metrics(history).withColumn("period_date", F.to_date("period"))
+            jobs.append(lambda: metrics.write.mode("overwrite").partitionBy("period_date").parquet(self.metrics_dir))
+        at_once(self.spark, *jobs)
 
     def replies(self) -> DataFrame:
         """Every upload's reply, from the batch that processed it."""
