@@ -17,7 +17,8 @@ def logged_history(spark: SparkSession, tables_dir: str) -> HistoryLog:
     batch = report_batch(spark, tables_dir)
     log = HistoryLog(spark, new_work_dir(spark, "history-log"))
     log.seed(read_table(spark, tables_dir, "stock_history"))
-    batch.parse_once()
+    # The log takes every row once, so parsed rows go to it without being written in between.
+    batch.admit_once()
     log.load(batch)
     batch.discard()
     return log

@@ -5,10 +5,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators import reports
 from shelfwise.operators.metrics import METRIC_COLUMNS, WEEK_GROUP, weekly_segment_metrics
 from shelfwise.operators.reports import ReportBatch
 from shelfwise.plans import loading, versions
 from shelfwise.plans.ingest import report_batch
+from shelfwise.session import staged
 from shelfwise.sources.history_log import HistoryLog
 from shelfwise.sources.tables import read_table
 
@@ -55,6 +57,13 @@ def test_states_that_no_later_load_touched_are_read_as_stored(spark, folder, scr
     assert states.filter("from_version = 0 and to_version is null").count() == read_table(spark, folder, "stock_history").count()
 
 
+def test_parsed_rows_are_written_only_as_states(spark, folder, monkeypatch):
+    written = []
+    monkeypatch.setattr(reports, "staged", lambda table, purpose: written.append(purpose) or staged(table, purpose))
+    versions.logged_history(spark, folder)
+    assert written == ["admission"]
+
+
 def test_a_stopped_load_is_completed_by_the_next(spark, folder, scratch, monkeypatch):
     batch = report_batch(spark, folder)
     log = HistoryLog(spark, scratch)
