@@ -19,8 +19,10 @@ a failure gives the same result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +62,11 @@ def decoded_uploads(batch: DataFrame, contract: Contract) -> ReportBatch:
     return ReportBatch(uploads, rows, contract)
 
 
+def literal_path(file_path: str) -> str:
+    """The path that reads exactly the file whose `_metadata.file_path` is given."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file_path))
+
+
 class ContinuousIngest:
     """Wiring of the landing folder, the store and the batch outputs.
 
@@ -87,10 +94,17 @@ class ContinuousIngest:
         self.schema = schema
         self.decode = decode
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def process(self, arrived: DataFrame, batch_id: int) -> None:
+        """Load the landing files that `arrived` names in `file_path`.
+
+        They are read as a plain table: each step of the load then scans only the columns that it
+        needs, while every use of a micro-batch's own rows would decode them whole."""
+        spark = arrived.sparkSession
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        reports = self.decode(batch, self.contract)
+        files = [literal_path(r.file_path) for r in arrived.select("file_path").distinct().collect()]
+        if not files:
+            return
+        reports = self.decode(spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*files), self.contract)
         reports.parse_once()
         replies = reports.summary().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         days, _ = at_once(
@@ -121,7 +135,7 @@ class ContinuousIngest:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         if max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-        stream = reader.parquet(self.landing_dir)
+        stream = reader.parquet(self.landing_dir).select("_metadata.file_path")
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()

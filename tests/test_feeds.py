@@ -2,7 +2,9 @@
 
 All workbooks and rows here are made up for the tests."""
 
+import glob
 import os
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -62,6 +64,30 @@ def test_feed_is_independent_of_order_and_restarts(spark, contract, scratch):
     assert results[0][1] == [(1, "loaded"), (2, "loaded"), (3, "loaded"), (4, "unreadable"), (5, "loaded")]
 
 
+def test_a_batch_reads_only_the_columns_it_needs(spark, contract, scratch):
+    """Landing files under names that a URL or a glob pattern would write otherwise."""
+    names = ["a b.parquet", "100%20.parquet", "[1]{2}*?.parquet", "отчёт+1.parquet"]
+    landing, seen = f"{scratch}/odd-names", []
+    os.makedirs(landing)
+    for i, name in enumerate(names):
+        land(spark, [(i, f"{i}.xlsx", f"landing/{i}", FIRST, bytearray(b"cut off"))], f"{scratch}/odd-{i}")
+        shutil.copy(glob.glob(f"{scratch}/odd-{i}/part-*.parquet")[0], f"{landing}/{name}")
+
+    feed = workbook_feed(spark, landing, spark.createDataFrame([], FILES).schema, contract, f"{scratch}/odd-feed")
+    decode = feed.decode
+
+    def looked_at(files, contract):
+        seen.append((files.count(), files.select("file_id")._jdf.queryExecution().executedPlan().toString()))
+        return decode(files, contract)
+
+    feed.decode = looked_at
+    feed.seed(history(spark, (7, FIRST, "a", 1.0)))
+    feed.start(f"{scratch}/odd-feed/progress").awaitTermination()
+    assert [n for n, _ in seen] == [len(names)]
+    assert "ReadSchema: struct<file_id:bigint>" in seen[0][1]
+    assert sorted(r.upload_id for r in feed.replies().collect()) == [0, 1, 2, 3]
+
+
 def test_a_load_that_stops_leaves_the_old_history(spark, scratch, monkeypatch):
     store = seeded_store(history(spark, (1, FIRST, "a", 1.0), (2, FIRST + timedelta(7), "b", 2.0)), f"{scratch}/store")
     ids = lambda **how: sorted(r.id for r in store.read(**how).collect())
